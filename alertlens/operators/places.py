@@ -59,7 +59,8 @@ def rewrite_ordered(df: DataFrame, aliases: DataFrame, col: str = "place",
 
     Each rule sees the previous rule's output, so a short alias inside a longer
     one can shadow it.  The ordered rule list is computed once as a scalar
-    subquery and folded over each value with ``aggregate``.
+    subquery, attached as a column, and folded over each value with
+    ``aggregate``.
     """
     rules = aliases.select(
         F.transform(
@@ -67,14 +68,15 @@ def rewrite_ordered(df: DataFrame, aliases: DataFrame, col: str = "place",
             lambda r: F.struct(r["alias"].alias("alias"), r["canonical"].alias("canonical")),
         )
     ).scalar()
-    return df.withColumn(
+    with_rules = df.withColumn("_rules", rules)
+    return with_rules.withColumn(
         out,
         F.aggregate(
-            rules,
+            F.col("_rules"),
             F.col(col),
             lambda acc, r: replace_first_col(acc, r["alias"], r["canonical"]),
         ),
-    )
+    ).drop("_rules")
 
 
 def join_place_codes(df: DataFrame, districts: DataFrame, how: str = "left",
