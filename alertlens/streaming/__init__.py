@@ -1,0 +1,13 @@
+"""Structured Streaming jobs: snapshot ingest into the alert store and its live report."""
+
+from alertlens.streaming.refresh import (
+    SnapshotStore,
+    current_registry,
+    current_store_alerts,
+    run_ingest,
+    start_ingest,
+    store_district_report,
+)
+
+__all__ = ["SnapshotStore", "current_registry", "current_store_alerts", "run_ingest",
+           "start_ingest", "store_district_report"]
