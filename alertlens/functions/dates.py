@@ -35,15 +35,11 @@ def repair_date_text(c: Column) -> Column:
 def parse_year_first(c: Column) -> Column:
     """``YYYY-MM-DD`` or ``YYYY/MM/DD`` (optionally followed by a time) to a date.
 
-    Impossible days such as 2019-02-30 give null.
+    One pattern test, then a strict parse of the first ten characters, so
+    impossible days such as 2019-02-30 give null.
     """
-    iso = F.concat_ws(
-        "-",
-        F.regexp_extract(c, YEAR_FIRST, 1),
-        F.regexp_extract(c, YEAR_FIRST, 3),
-        F.regexp_extract(c, YEAR_FIRST, 4),
-    )
-    return F.when(c.rlike(YEAR_FIRST), F.try_to_date(iso, "yyyy-MM-dd"))
+    day = F.translate(F.substring(c, 1, 10), "/", "-")
+    return F.when(c.rlike(YEAR_FIRST), F.try_to_date(day, "yyyy-MM-dd"))
 
 
 def parse_serial(c: Column, epoch: dt.date = SERIAL_EPOCH) -> Column:
@@ -51,9 +47,8 @@ def parse_serial(c: Column, epoch: dt.date = SERIAL_EPOCH) -> Column:
 
     Only numbers above zero count; serials past 9999-12-31 give null.
     """
-    n = c.try_cast("double")
-    days = F.floor(n)
-    ok = c.rlike(SERIAL) & (n > 0) & (days <= MAX_SERIAL)
+    days = F.floor(c.try_cast("double"))
+    ok = c.rlike(SERIAL) & (days >= 0) & (days <= MAX_SERIAL) & (c.try_cast("double") > 0)
     return F.when(ok, F.date_add(F.lit(epoch), days.cast("int")))
 
 

@@ -54,11 +54,13 @@ def clean_cell(c: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
 def replace_first(c: Column, pattern: str, replacement: str) -> Column:
     """Replace the first literal occurrence of ``pattern`` (case-sensitive).
 
-    ``regexp_replace`` replaces every match, so the prefix before the first
-    occurrence is captured lazily and put back.
+    ``regexp_replace`` replaces every match; this finds the first position
+    with ``instr`` and splices the replacement in with ``overlay``, which is
+    cheaper than a regular expression.  Null stays null.
     """
-    regex = "(?s)^(.*?)" + regex_literal(pattern)
-    return F.regexp_replace(c, regex, "$1" + replacement_literal(replacement))
+    pos = F.instr(c, pattern)
+    spliced = F.overlay(c, F.lit(replacement), pos, F.lit(len(pattern)))
+    return F.when(pos > 0, spliced).otherwise(c)
 
 
 def replace_first_col(value: Column, pattern: Column, replacement: Column) -> Column:

@@ -197,13 +197,15 @@ def household_quantiles(alerts: DataFrame, accuracy: int = 10000) -> DataFrame:
 
     ``percentile_approx`` keeps a mergeable quantile summary per group, so a
     district with a large share of alerts does not concentrate work.  With the
-    default accuracy the rank error is at most n / 10000.
+    default accuracy the rank error is at most n / 10000.  Missing counts are
+    skipped by the aggregates themselves, and districts without any count
+    are dropped after aggregating.
     """
     q = F.percentile_approx("households", [0.5, 0.9], accuracy)
     return (
-        alerts.where(F.col("households").isNotNull())
-        .groupBy("adm2_code")
-        .agg(count_rows().alias("n"), q.alias("q"))
+        alerts.groupBy("adm2_code")
+        .agg(F.count("households").alias("n"), q.alias("q"))
+        .where(F.col("n") > 0)
         .select("adm2_code", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
 
@@ -230,11 +232,13 @@ def approx_distinct_places(rows: DataFrame, files: DataFrame, lg_config_k: int =
 
 
 def monthly_district_trend(alerts: DataFrame) -> DataFrame:
-    """Households and alerts per district and calendar month of the event date."""
-    dated = alerts.where(F.col("event_date").isNotNull()).withColumn(
-        "month", F.trunc("event_date", "month")
-    )
-    return summarize(dated, ["adm2_code", "month"])
+    """Households and alerts per district and calendar month of the event date.
+
+    Lines without a date fall in a null month whose count is zero, so the
+    aggregate drops them; no row filter is pushed below the snapshot join.
+    """
+    monthly = alerts.withColumn("month", F.trunc("event_date", "month"))
+    return summarize(monthly, ["adm2_code", "month"], where=F.col("event_date").isNotNull())
 
 
 def header_inventory(headers: DataFrame, files: DataFrame) -> DataFrame:
