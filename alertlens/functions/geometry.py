@@ -51,13 +51,10 @@ def label_point(rings: Column) -> Column:
     Ties go to the first such ring.  Returns ``struct(lon, lat)``, with null
     fields when the chosen ring has zero area or there is no ring.
     """
+    sums = F.transform(rings, _ring_sums)
     stats = F.transform(
-        rings,
-        lambda r, j: F.struct(
-            F.abs(_ring_sums(r)["a2"]).alias("abs_a2"),
-            (-j).alias("neg_index"),
-            _ring_sums(r).alias("sums"),
-        ),
+        sums,
+        lambda t, j: F.struct(F.abs(t["a2"]).alias("abs_a2"), (-j).alias("neg_index"), t.alias("sums")),
     )
     best = F.array_max(stats)
     a2 = best["sums"]["a2"]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertlens.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
+from alertlens.functions.numbers import DECIMAL_TEXT
 from alertlens.functions.text import clean_cell
 
 BOOLEAN_VALUES = ("TRUE", "FALSE", "true", "false")
@@ -22,18 +22,24 @@ def infer_column_types(df: DataFrame, columns: Sequence[str], date_prefix: str =
     a column with no value is boolean.  All counts come from a single
     aggregate pass, so the table is read once whatever the column count.
     """
-    aggs = []
+    shapes = []
     for i, c in enumerate(columns):
         v = clean_cell(F.col(c))
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.count_if(v.isNotNull() & ~v.isin(*BOOLEAN_VALUES)).alias(f"b{i}"),
-            F.count_if(
-                v.isNotNull() & ~(v.rlike(INTEGER_TEXT) & v.try_cast("bigint").isNotNull())
-            ).alias(f"i{i}"),
-            F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_TEXT)).alias(f"d{i}"),
+        shapes.append(v.alias(f"v{i}"))
+    cleaned = df.select(*shapes)
+    flags = []
+    for i in range(len(columns)):
+        v = F.col(f"v{i}")
+        dec = v.rlike(DECIMAL_TEXT)
+        flags += [
+            v.isNotNull().alias(f"n{i}"),
+            (v.isNotNull() & ~v.isin(*BOOLEAN_VALUES)).alias(f"b{i}"),
+            (v.isNotNull() & ~(dec & ~v.contains(".") & v.try_cast("bigint").isNotNull())).alias(f"i{i}"),
+            (v.isNotNull() & ~dec).alias(f"d{i}"),
         ]
-    counts = df.agg(*aggs)
+    counts = cleaned.select(*flags).agg(
+        *[F.count_if(F.col(f"{k}{i}")).alias(f"{k}{i}") for i in range(len(columns)) for k in "nbid"]
+    )
     rows = []
     for i, c in enumerate(columns):
         kind = (

@@ -37,10 +37,14 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
     """
     cells = cleaned_cells(rows).withColumn("line", line_fingerprint())
     shown = ("alert_ref", "date_evenement", "cercle_accueil", "effectifs_menages")
-    grouped = cells.groupBy("file_id", "line").agg(
+    per_row = cells.groupBy("file_id", "line", "sheet_row").agg(
         *[F.any_value(c, ignoreNulls=True).alias(c) for c in shown],
-        count_rows().alias("copies"),
-        F.count_distinct("sheet_row").alias("sheet_rows"),
+        count_rows().alias("n"),
+    )
+    grouped = per_row.groupBy("file_id", "line").agg(
+        *[F.any_value(c, ignoreNulls=True).alias(c) for c in shown],
+        F.sum("n").alias("copies"),
+        count_rows().alias("sheet_rows"),
     )
     return grouped.where(F.col("copies") > 1).select("file_id", *shown, "copies", "sheet_rows")
 
