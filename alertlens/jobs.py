@@ -32,7 +32,7 @@ def clean_alerts(spark: SparkSession, tables_dir: str, out: str | None = None) -
     """Clean every line, resolve districts, write the cleaned table, return it read back."""
     t = _tables(spark, tables_dir)
     df = alert_plans.clean_alerts(
-        t.alert_rows(list(alert_plans.RAW_COLUMNS)), t.place_aliases(), t.gazetteer()
+        t.alert_rows(list(alert_plans.RAW_COLUMNS), spread_rows=True), t.place_aliases(), t.gazetteer()
     )
     path = out or run_folder(spark, "clean_alerts")
     df.write.mode("errorifexists").parquet(path)
@@ -48,7 +48,7 @@ def join_place_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleaned line with codes attached; unmatched places kept with null codes."""
     t = _tables(spark, tables_dir)
     return alert_plans.join_place_codes_all(
-        t.alert_rows(list(alert_plans.RAW_COLUMNS)), t.place_aliases(), t.gazetteer()
+        t.alert_rows(list(alert_plans.RAW_COLUMNS), spread_rows=True), t.place_aliases(), t.gazetteer()
     )
 
 
@@ -121,7 +121,7 @@ def null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     from alertlens.operators.cells import null_tokens as apply_rule
     from alertlens.sources.tables import TEXT_COLUMNS
 
-    return apply_rule(_tables(spark, tables_dir).alert_rows(), TEXT_COLUMNS)
+    return apply_rule(_tables(spark, tables_dir).alert_rows(spread_rows=True), TEXT_COLUMNS)
 
 
 def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +129,7 @@ def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     from alertlens.operators.types import infer_column_types as infer
     from alertlens.sources.tables import TEXT_COLUMNS
 
-    return infer(_tables(spark, tables_dir).alert_rows(list(TEXT_COLUMNS)), TEXT_COLUMNS)
+    return infer(_tables(spark, tables_dir).alert_rows(list(TEXT_COLUMNS), spread_rows=True), TEXT_COLUMNS)
 
 
 def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -196,7 +196,8 @@ def rejected_alerts(spark: SparkSession, tables_dir: str, out: str | None = None
     from alertlens.plans.quality import rejected_alerts as reject
 
     t = _tables(spark, tables_dir)
-    rows = t.alert_rows(["file_id", "sheet_row", "cercle_accueil", "date_evenement", "effectifs_menages"])
+    rows = t.alert_rows(["file_id", "sheet_row", "cercle_accueil", "date_evenement", "effectifs_menages"],
+                        spread_rows=True)
     df = reject(rows, *_aliases_gazetteer(t))
     path = out or run_folder(spark, "rejected_alerts")
     df.write.mode("errorifexists").parquet(path)
@@ -253,7 +254,7 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines copied more than once within a snapshot file."""
     from alertlens.plans.monitoring import repeated_lines as repeated
 
-    return repeated(_tables(spark, tables_dir).alert_rows())
+    return repeated(_tables(spark, tables_dir).alert_rows(spread_rows=True))
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,7 +262,7 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     from alertlens.plans.monitoring import snapshot_diff as diff
 
     t = _tables(spark, tables_dir)
-    return diff(t.alert_rows(), t.workbook_files())
+    return diff(t.alert_rows(spread_rows=True), t.workbook_files())
 
 
 def feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -278,7 +279,7 @@ def late_alerts(spark: SparkSession, tables_dir: str, threshold_days: int = 30)
 
     t = _tables(spark, tables_dir)
     alerts = alert_plans.clean_alerts(
-        t.alert_rows(list(alert_plans.RAW_COLUMNS)), *_aliases_gazetteer(t)
+        t.alert_rows(list(alert_plans.RAW_COLUMNS), spread_rows=True), *_aliases_gazetteer(t)
     )
     return late(alerts, t.workbook_files(), threshold_days)
 
@@ -289,7 +290,7 @@ def latest_alert_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = _tables(spark, tables_dir)
     alerts = alert_plans.clean_alerts(
-        t.alert_rows(list(alert_plans.RAW_COLUMNS)), *_aliases_gazetteer(t)
+        t.alert_rows(list(alert_plans.RAW_COLUMNS), spread_rows=True), *_aliases_gazetteer(t)
     )
     versions = alert_versions(alerts_with_files(alerts, t.workbook_files()))
     from alertlens.plans.monitoring import VERSION_COLUMNS

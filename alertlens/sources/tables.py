@@ -53,6 +53,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A Parquet file splits by row group, so a small fact file can give fewer
+    scan tasks than there are cores while every line still needs text
+    cleaning.  Only then are rows dealt round-robin across the default
+    parallelism; a scan with enough splits is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 class AlertTables:
     """Lazy handles on the tables of one alert store folder."""
 
@@ -63,8 +77,10 @@ class AlertTables:
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name, columns)
 
-    def alert_rows(self, columns: Sequence[str] | None = None) -> DataFrame:
-        return self.read("alert_rows", columns)
+    def alert_rows(self, columns: Sequence[str] | None = None, spread_rows: bool = False) -> DataFrame:
+        """Raw sheet lines; ``spread_rows`` spreads a narrow scan for jobs that clean every line."""
+        rows = self.read("alert_rows", columns)
+        return spread(rows) if spread_rows else rows
 
     def workbook_files(self, columns: Sequence[str] | None = None) -> DataFrame:
         return self.read("workbook_files", columns)
