@@ -6,8 +6,9 @@ from alertlens.streaming.refresh import (
     current_store_alerts,
     run_ingest,
     start_ingest,
+    start_workbook_ingest,
     store_district_report,
 )
 
 __all__ = ["SnapshotStore", "current_registry", "current_store_alerts", "run_ingest",
-           "start_ingest", "store_district_report"]
+           "start_ingest", "start_workbook_ingest", "store_district_report"]
