@@ -420,3 +420,20 @@ def export_report_csv(spark: SparkSession, tables_dir: str, level: str = "cercle
     return back.select(*[
         F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in REPORT_TEXT_COLUMNS
     ])
+
+
+def commune_report(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Households and alerts per host commune of current snapshots over a date range."""
+    t = _tables(spark, tables_dir)
+    return report_plans.commune_report(_current(t, keep=("commune_accueil",)), t.gazetteer(), start, end)
+
+
+def district_gaps(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Gazetteer districts with no current alert in the date range."""
+    t = _tables(spark, tables_dir)
+    return report_plans.district_gaps(_current(t), t.gazetteer(), start, end)
+
+
+def cross_feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current alerts that several feeds report with the same district, date and count."""
+    return report_plans.cross_feed_duplicates(_current(_tables(spark, tables_dir)))

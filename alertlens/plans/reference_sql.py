@@ -63,7 +63,7 @@ typed AS (
          {_date(_cell('date_evenement'))} AS event_date,
          {_cell('cercle_accueil')} AS place0,
          {_number(_cell('effectifs_menages'))} AS households,
-         region_accueil
+         region_accueil, commune_accueil
   FROM alert_rows
 ),
 lookup AS (
@@ -76,7 +76,8 @@ canon AS (
 districts AS (SELECT DISTINCT adm1_name, adm1_code, adm2_name, adm2_code FROM gazetteer),
 resolved AS (
   SELECT c.file_id, c.sheet_row, c.alert_ref, c.event_date, c.place, c.households,
-         g.adm1_name, {_parent('g.adm2_code')} AS adm1_code, g.adm2_code, c.region_accueil
+         g.adm1_name, {_parent('g.adm2_code')} AS adm1_code, g.adm2_code, c.region_accueil,
+         c.commune_accueil
   FROM canon c LEFT JOIN districts g ON c.place = g.adm2_name
 ),
 clean AS (SELECT * FROM resolved WHERE adm2_code IS NOT NULL),
@@ -411,7 +412,34 @@ r AS (SELECT *, row_number() OVER (PARTITION BY place ORDER BY distance, adm2_na
 SELECT place, adm2_name, adm2_code, CAST(distance AS INTEGER) AS distance, lines FROM r
 WHERE rn = 1 AND distance <= 3"""
 
+COMMUNE_REPORT = f"""WITH {_CLEAN_CTES},
+cur_lines AS (
+  SELECT adm2_code, event_date, households, {_fold(_cell('commune_accueil'))} AS folded FROM current
+),
+communes AS (
+  SELECT adm2_code, folded, min(struct_pack(c := adm3_code, n := adm3_name)) AS m FROM (
+    SELECT adm2_code, adm3_code, adm3_name, {_fold('adm3_name')} AS folded FROM gazetteer
+    WHERE adm3_code IS NOT NULL AND adm3_name IS NOT NULL) GROUP BY 1, 2
+)
+SELECT l.adm2_code, m.m.c AS adm3_code, m.m.n AS adm3_name,
+       coalesce(sum(l.households), 0) AS total_households, count(*) AS alert_count
+FROM cur_lines l LEFT JOIN communes m ON l.adm2_code = m.adm2_code AND l.folded = m.folded
+WHERE l.event_date >= DATE '2018-01-01' AND l.event_date <= current_date
+GROUP BY 1, 2, 3"""
+
+DISTRICT_GAPS = f"""WITH {_CLEAN_CTES}
+SELECT adm1_name, adm2_name, adm1_code, adm2_code FROM districts
+WHERE adm2_code IS NOT NULL AND adm2_code NOT IN (SELECT adm2_code FROM in_range)"""
+
+CROSS_FEED_DUPLICATES = f"""WITH {_CLEAN_CTES}
+SELECT adm2_code, event_date, households, count(DISTINCT feed) AS feeds, count(*) AS lines
+FROM current WHERE event_date IS NOT NULL AND households IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(DISTINCT feed) > 1"""
+
 QUERIES = {
+    "commune_report": COMMUNE_REPORT,
+    "district_gaps": DISTRICT_GAPS,
+    "cross_feed_duplicates": CROSS_FEED_DUPLICATES,
     "clean_alerts": CLEAN_ALERTS,
     "current_alerts": CURRENT_ALERTS,
     "join_place_codes": JOIN_PLACE_CODES,

@@ -93,3 +93,55 @@ def report_captions(alerts: DataFrame, gazetteer: DataFrame, level: str = "cercl
     return report.agg(F.count(F.lit(1)).alias("report_rows")).select(
         title.alias("title"), stem.alias("stem"), "report_rows"
     )
+
+
+def commune_report(alerts: DataFrame, gazetteer: DataFrame, start=None, end=None) -> DataFrame:
+    """Households and alerts per host commune within each district over a date range.
+
+    ``alerts`` carry the raw ``commune_accueil``.  A commune resolves inside
+    its line's district by folded name (case, accents, white space); when
+    several communes of a district fold alike, the smallest code is taken, so
+    each line counts once.  Lines whose commune does not resolve are totalled
+    under a null commune of their district.
+    """
+    from alertlens.functions.text import clean_cell, fold_text
+    from alertlens.operators.summaries import in_date_range, summarize
+
+    communes = (
+        gazetteer.where(F.col("adm3_code").isNotNull() & F.col("adm3_name").isNotNull())
+        .select("adm2_code", fold_text(F.col("adm3_name")).alias("_folded"), "adm3_code", "adm3_name")
+        .groupBy("adm2_code", "_folded")
+        .agg(F.min(F.struct("adm3_code", "adm3_name")).alias("_commune"))
+    )
+    typed = alerts.withColumn("_folded", fold_text(clean_cell(F.col("commune_accueil"))))
+    resolved = typed.join(communes, ["adm2_code", "_folded"], "left").select(
+        "adm2_code", "event_date", "households",
+        F.col("_commune.adm3_code").alias("adm3_code"), F.col("_commune.adm3_name").alias("adm3_name"),
+    )
+    return summarize(resolved, ["adm2_code", "adm3_code", "adm3_name"],
+                     where=in_date_range("event_date", start, end)).select(
+        "adm2_code", "adm3_code", "adm3_name", "total_households", "alert_count"
+    )
+
+
+def district_gaps(alerts: DataFrame, gazetteer: DataFrame, start=None, end=None) -> DataFrame:
+    """Gazetteer districts with no current alert in the date range."""
+    summary = summary_by_district(alerts, start, end).select("adm2_code")
+    return distinct_districts(gazetteer).where(F.col("adm2_code").isNotNull()).join(
+        summary, "adm2_code", "left_anti"
+    ).select("adm1_name", "adm2_name", "adm1_code", "adm2_code")
+
+
+def cross_feed_duplicates(alerts: DataFrame) -> DataFrame:
+    """Alerts that several feeds report alike: same district, event date and household count.
+
+    One row per such (district, date, count) reported by more than one feed,
+    with how many feeds and lines report it.  Lines missing a date or a count
+    are not compared.
+    """
+    keyed = alerts.where(F.col("event_date").isNotNull() & F.col("households").isNotNull())
+    return (
+        keyed.groupBy("adm2_code", "event_date", "households")
+        .agg(F.count_distinct("feed").alias("feeds"), F.count(F.lit(1)).alias("lines"))
+        .where(F.col("feeds") > 1)
+    )

@@ -20,7 +20,8 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["clean_alerts", "district_report", "region_report", "rejected_alerts",
                                   "unmatched_places", "snapshot_diff", "repeated_lines", "feed_status",
-                                  "normalize_headers", "latest_alert_versions", "alias_checks"])
+                                  "normalize_headers", "latest_alert_versions", "alias_checks",
+                                  "commune_report", "cross_feed_duplicates", "district_gaps"])
 def test_matches_reference_sql_on_odd_rows(spark, odd, name):
     df = getattr(jobs, name)(spark, odd)
     assert_same(df, duck(odd), QUERIES[name])
