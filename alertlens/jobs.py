@@ -29,13 +29,17 @@ def _current(t: AlertTables, keep=()) -> DataFrame:
 
 
 def clean_alerts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Clean every line, resolve districts, write the cleaned table, return it read back."""
+    """Clean every line, resolve districts, write the cleaned table, return it read back.
+
+    Each written file is sorted by event date, so Parquet row-group statistics
+    let a later date-range filter skip most of the table.
+    """
     t = _tables(spark, tables_dir)
     df = alert_plans.clean_alerts(
         t.alert_rows(list(alert_plans.RAW_COLUMNS), spread_rows=True), t.place_aliases(), t.gazetteer()
     )
     path = out or run_folder(spark, "clean_alerts")
-    df.write.mode("errorifexists").parquet(path)
+    df.sortWithinPartitions("event_date").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
