@@ -137,12 +137,14 @@ def map_bundle(summary: DataFrame, boundaries: DataFrame, title, level: str = "c
     choropleth) and, for districts, ``circle`` (one per coloured district at
     its label point, radius = its alert count).  ``summary`` is the level's
     area summary.  Every row carries ``title``; ``with_geometry`` adds the
-    polygon ``rings`` (null for circles) for export.
+    polygon ``rings`` (null for circles) for export.  Fill and circle rows
+    come from one pass over the coloured polygons, so the alerts are
+    summarised once.
     """
     if level not in LEVEL_LAYERS:
         raise ValueError(f"level must be one of {tuple(LEVEL_LAYERS)}, got {level!r}")
     null_s, null_d, null_i = (F.lit(None).cast(t) for t in ("string", "double", "int"))
-    geometry = [F.col("rings")] if with_geometry else []
+    geometry = [F.col("rings").alias("rings")] if with_geometry else []
     no_geometry = [F.lit(None).cast(RINGS_TYPE).alias("rings")] if with_geometry else []
     base = boundaries.where(F.col("layer") == "adm2").select(
         F.lit("base").alias("layer"), "code", null_i.alias("class"),
@@ -153,21 +155,18 @@ def map_bundle(summary: DataFrame, boundaries: DataFrame, title, level: str = "c
         fills = choropleth_districts(summary, boundaries)
     else:
         fills = choropleth_regions(summary, boundaries)
-    fill = fills.select(
-        F.lit("fill").alias("layer"), "code", "class", "fill", "label", null_d.alias("lon"),
-        null_d.alias("lat"), null_d.alias("radius_m"), *geometry,
+    fill = F.struct(
+        F.lit("fill").alias("layer"), F.col("code"), F.col("class"), F.col("fill"), F.col("label"),
+        null_d.alias("lon"), null_d.alias("lat"), null_d.alias("radius_m"), *geometry,
     )
-    parts = [base, fill]
+    entries = [fill]
     if level == "cercles":
         p = label_point(F.col("rings"))
-        circle = fills.select(
-            F.lit("circle").alias("layer"), "code", null_i.alias("class"),
+        entries.append(F.struct(
+            F.lit("circle").alias("layer"), F.col("code"), null_i.alias("class"),
             F.lit(CLASS_COLOURS[0]).alias("fill"), null_s.alias("label"),
             p["lon"].alias("lon"), p["lat"].alias("lat"),
             F.col("alert_count").cast("double").alias("radius_m"), *no_geometry,
-        )
-        parts.append(circle)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
+        ))
+    out = base.unionByName(fills.select(F.inline(F.array(*entries))))
     return out.withColumn("title", title)

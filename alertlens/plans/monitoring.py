@@ -58,22 +58,21 @@ def file_sequence(files: DataFrame) -> DataFrame:
 def snapshot_diff(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Lines added and removed by each snapshot against its feed's previous one.
 
-    Lines are multisets.  Every line is tagged once for its own file (+1) and
-    once for the file after it (-1); one aggregate per (file, line) then gives
-    both counts, with no join on the line itself.
+    Lines are multisets.  A small mapping sends every file's lines once to
+    the file itself (+1) and once to the file after it (-1); one scan of the
+    lines joined to that mapping and one aggregate per (file, line) give both
+    counts, with no join on the line itself.
     """
     seq = file_sequence(files)
+    own = seq.select("file_id", F.col("file_id").alias("target"), F.lit(1).alias("n_this"),
+                     F.lit(0).alias("n_prev"))
     following = seq.where(F.col("previous_file_id").isNotNull()).select(
-        F.col("previous_file_id").alias("file_id"), F.col("file_id").alias("next_file_id")
+        F.col("previous_file_id").alias("file_id"), F.col("file_id").alias("target"),
+        F.lit(0).alias("n_this"), F.lit(1).alias("n_prev"),
     )
+    targets = own.unionByName(following)
     lines = cleaned_cells(rows).select("file_id", line_fingerprint().alias("line"))
-    own = lines.join(seq.select("file_id"), "file_id", "left_semi").select(
-        F.col("file_id").alias("target"), "line", F.lit(1).alias("n_this"), F.lit(0).alias("n_prev")
-    )
-    previous = lines.join(following, "file_id", "inner").select(
-        F.col("next_file_id").alias("target"), "line", F.lit(0).alias("n_this"), F.lit(1).alias("n_prev")
-    )
-    per_line = own.unionByName(previous).groupBy("target", "line").agg(
+    per_line = lines.join(targets, "file_id", "inner").groupBy("target", "line").agg(
         F.sum("n_this").alias("n_this"), F.sum("n_prev").alias("n_prev")
     )
     per_file = per_line.groupBy("target").agg(
@@ -93,30 +92,33 @@ def snapshot_diff(rows: DataFrame, files: DataFrame) -> DataFrame:
 def feed_status(rows: DataFrame, files: DataFrame, aliases: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Uploads, empty uploads, current snapshot and how much of it resolves, per feed.
 
-    Line counts per file read only the file id column; place resolution runs
-    only on the current files' lines.
+    One scan of the lines gives every file's line count; places are resolved
+    only on lines of current files (other lines carry a null place).
     """
-    per_file = rows.groupBy("file_id").agg(count_rows().alias("lines"))
     cur = current_files(files)
-    cur_lines = rows.select("file_id", clean_cell(F.col("cercle_accueil")).alias("place")).join(
-        cur.select("file_id"), "file_id", "left_semi"
-    )
+    flagged = rows.select("file_id", clean_cell(F.col("cercle_accueil")).alias("place")).join(
+        cur.select("file_id", F.lit(True).alias("_current")), "file_id", "left"
+    ).withColumn("place", F.when(F.col("_current"), F.col("place")))
     names = known_place_names(gazetteer).withColumnRenamed("adm2_name", "_known")
-    resolved = (
-        canonicalize_places(cur_lines, aliases, "place")
+    per_file = (
+        canonicalize_places(flagged, aliases, "place")
         .join(names, F.col("place") == F.col("_known"), "left")
         .groupBy("file_id")
-        .agg(count_rows().alias("current_lines"), F.count("_known").alias("resolved_lines"))
-    )
-    uploads = files.join(per_file, "file_id", "left").groupBy("feed").agg(
-        count_rows().alias("files"),
-        F.count_if(F.col("lines").isNull()).alias("empty_files"),
-        F.min("modified_at").alias("first_upload"),
-        F.max("modified_at").alias("last_upload"),
+        .agg(count_rows().alias("lines"), F.count("_known").alias("resolved_lines"))
     )
+    key = snapshot_order_key()
     return (
-        uploads.join(cur.withColumnRenamed("file_id", "current_file_id"), "feed", "left")
-        .join(resolved, F.col("current_file_id") == resolved["file_id"], "left")
+        files.join(per_file, "file_id", "left")
+        .groupBy("feed")
+        .agg(
+            count_rows().alias("files"),
+            F.count_if(F.col("lines").isNull()).alias("empty_files"),
+            F.min("modified_at").alias("first_upload"),
+            F.max("modified_at").alias("last_upload"),
+            F.max_by("file_id", key).alias("current_file_id"),
+            F.max_by("lines", key).alias("current_lines"),
+            F.max_by("resolved_lines", key).alias("resolved_lines"),
+        )
         .select(
             "feed", "files", "empty_files", "first_upload", "last_upload", "current_file_id",
             F.coalesce("current_lines", F.lit(0)).cast("bigint").alias("current_lines"),
@@ -157,8 +159,8 @@ def alert_versions(lines: DataFrame) -> DataFrame:
     ``lines`` carries ``feed``, ``modified_at`` and ``path`` of each line's
     file.  Newest means latest upload, ties to the greatest path, then the
     smallest sheet row.  One row per (feed, alert_ref, adm2_code) of that line.
-    Two aggregates, both partial: the best version per district, then the
-    best version key per reference.
+    One aggregate per (feed, alert_ref, adm2_code) reduces the lines; a window
+    over that small result, per reference, keeps the newest version's rows.
     """
     key = F.struct("modified_at", "path", (-F.col("sheet_row")).alias("neg_row"))
     payload = F.struct(*[c for c in ("file_id", "sheet_row", "modified_at", "path", "event_date",
@@ -166,8 +168,8 @@ def alert_versions(lines: DataFrame) -> DataFrame:
     per_district = lines.groupBy("feed", "alert_ref", "adm2_code").agg(
         F.max_by(payload, key).alias("v"), F.max(key).alias("k")
     )
-    per_ref = per_district.groupBy("feed", "alert_ref").agg(F.max("k").alias("k_best"))
-    best = per_district.join(per_ref, ["feed", "alert_ref"], "inner").where(F.col("k") == F.col("k_best"))
+    per_ref = Window.partitionBy("feed", "alert_ref")
+    best = per_district.withColumn("k_best", F.max("k").over(per_ref)).where(F.col("k") == F.col("k_best"))
     return best.select(
         "feed", "alert_ref",
         F.col("v.file_id").alias("file_id"),
