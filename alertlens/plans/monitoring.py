@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlens.functions.dates import utc_date
-from alertlens.functions.numbers import count_rows, sum_skip_nulls
+from alertlens.functions.numbers import count_rows
 from alertlens.functions.text import clean_cell
 from alertlens.operators.places import canonicalize_places, known_place_names
 from alertlens.operators.snapshots import current_files, snapshot_order_key
@@ -258,10 +258,3 @@ def header_inventory(headers: DataFrame, files: DataFrame) -> DataFrame:
         F.min("modified_at").alias("first_seen"),
         F.max("modified_at").alias("last_seen"),
     )
-
-
-__all__ = [
-    "alert_versions", "approx_distinct_places", "feed_status", "file_sequence", "header_inventory",
-    "household_quantiles", "late_alerts", "merge_alert_versions", "monthly_district_trend",
-    "repeated_lines", "snapshot_diff", "snapshot_order_key", "sum_skip_nulls",
-]

@@ -1,9 +1,10 @@
 """Report tables: area summaries with names, ordering, CSV export and captions.
 
-Plan shape of a report: the date filter runs right after the date is parsed,
-a partial aggregate per district on each partition, one shuffle of at most
-(partitions x districts) rows, the final aggregate, then a join of that small
-result with the district names.
+Plan shape of a report: one scan of the raw lines joined to the current
+files and the small dimensions, a partial aggregate per district on each
+partition (the date range is a condition inside it), one shuffle of at most
+(partitions x districts) rows, the final aggregate, then a join of that
+small result with the district names.
 """
 
 from __future__ import annotations
