@@ -441,3 +441,11 @@ def district_gaps(spark: SparkSession, tables_dir: str, start=None, end=None) ->
 def cross_feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current alerts that several feeds report with the same district, date and count."""
     return report_plans.cross_feed_duplicates(_current(_tables(spark, tables_dir)))
+
+
+def stored_district_report(spark: SparkSession, tables_dir: str, start=None, end=None,
+                           stored: str | None = None) -> DataFrame:
+    """District report read from the stored cleaned table, written first unless ``stored`` names it."""
+    t = _tables(spark, tables_dir)
+    alerts = spark.read.parquet(stored) if stored else clean_alerts(spark, tables_dir)
+    return report_plans.stored_district_report(alerts, t.workbook_files(), t.gazetteer(), start, end)

@@ -436,7 +436,10 @@ SELECT adm2_code, event_date, households, count(DISTINCT feed) AS feeds, count(*
 FROM current WHERE event_date IS NOT NULL AND households IS NOT NULL
 GROUP BY 1, 2, 3 HAVING count(DISTINCT feed) > 1"""
 
+STORED_DISTRICT_REPORT = DISTRICT_REPORT
+
 QUERIES = {
+    "stored_district_report": STORED_DISTRICT_REPORT,
     "commune_report": COMMUNE_REPORT,
     "district_gaps": DISTRICT_GAPS,
     "cross_feed_duplicates": CROSS_FEED_DUPLICATES,

@@ -146,3 +146,22 @@ def cross_feed_duplicates(alerts: DataFrame) -> DataFrame:
         .agg(F.count_distinct("feed").alias("feeds"), F.count(F.lit(1)).alias("lines"))
         .where(F.col("feeds") > 1)
     )
+
+
+def stored_district_report(stored_alerts: DataFrame, files: DataFrame, gazetteer: DataFrame,
+                           start=None, end=None) -> DataFrame:
+    """District report from the stored cleaned table (as written by cleaning).
+
+    Here the event date is a stored column, so the range is a plain filter
+    that reaches the Parquet scan and skips row groups by their date
+    statistics; the current-snapshot restriction is a semi-join with one row
+    per feed.
+    """
+    from alertlens.operators.snapshots import current_files
+    from alertlens.operators.summaries import filter_date_range, summarize
+
+    in_range = filter_date_range(stored_alerts, "event_date", start, end)
+    current = in_range.join(current_files(files).select("file_id"), "file_id", "left_semi")
+    return summarize(current, "adm2_code").join(distinct_districts(gazetteer), "adm2_code", "inner").select(
+        *DISTRICT_REPORT_COLUMNS
+    )

@@ -38,3 +38,12 @@ def test_monitoring_plans_stay_in_the_jvm(spark, sf001):
         plan = plan_text(getattr(jobs, name)(spark, sf001))
         assert "EvalPython" not in plan and "CartesianProduct" not in plan, name
         assert "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_stored_report_pushes_the_range_into_the_scan(spark, sf001, tmp_path):
+    jobs.clean_alerts(spark, sf001, out=str(tmp_path / "clean"))
+    df = jobs.stored_district_report(spark, sf001, "2019-01-01", "2019-12-31", stored=str(tmp_path / "clean"))
+    plan = plan_text(df)
+    assert "GreaterThanOrEqual(event_date,2019-01-01)" in plan and "LessThanOrEqual(event_date,2019-12-31)" in plan
+    same = jobs.district_report(spark, sf001, "2019-01-01", "2019-12-31")
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, same.collect()))
