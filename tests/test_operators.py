@@ -178,3 +178,25 @@ def test_empty_sums_and_bounds(spark):
     assert out == {"QM0101": (0.0, 2)}
     assert summary_by_district(df, "2019-12-31", "2019-01-01").count() == 0
     assert filter_date_range(df, "event_date", "2019-01-01", "2019-12-31").count() == 2
+
+
+def test_report_rows_per_spelling_and_kept_plus_dropped(spark):
+    from alertlens.plans.quality import rejected_alerts
+    from alertlens.plans.reports import district_report, region_report
+
+    rows = raw_rows(spark, [
+        ("r1", "2019-03-05", "Wasa", "2"), ("r2", "2019-03-06", "Wasa ", "3"), ("r3", "2019-03-07", "GAO", "1"),
+        ("r4", "2019-03-08", None, "1"), ("r5", "2019-03-09", "MARE", None), ("r5", "2019-03-09", "MARE", None),
+    ])
+    alerts = clean_alerts(rows, aliases(spark), gazetteer(spark))
+    report = sorted(tuple(r) for r in district_report(alerts, gazetteer(spark), "2019-01-01", "2019-12-31").collect())
+    assert report == [("Bosa", "Maré", 0.0, 2, "QM03", "QM0308"),
+                      ("Lébo", "Wasa", 5.0, 2, "QM02", "QM0204"),
+                      ("Lébo", "Wasa ", 5.0, 2, "QM02", "QM0204")]
+    regions = {r["adm1_code"]: r["alert_count"] for r in region_report(alerts, gazetteer(spark)).collect()}
+    assert regions == {"QM02": 2, "QM03": 2}
+    unique_names = spark.createDataFrame([g for g in GAZETTEER if g[2] not in ("Kitaso", "Wasa ")], GAZ_SCHEMA)
+    kept = clean_alerts(rows, aliases(spark), unique_names).count()
+    dropped = rejected_alerts(rows, aliases(spark), unique_names).where(
+        F.col("reason").isin("no_place", "unknown_place")).count()
+    assert kept + dropped == rows.count()
