@@ -29,6 +29,9 @@ from alertlens.functions import (
 from alertlens.functions.styling import DISTRICT_BREAKS
 
 
+# Cell values below, typing slips included, are made up for these tests.
+
+
 def one(spark, expr, value, schema="v string"):
     return spark.createDataFrame([(value,)], schema).select(expr(F.col("v")).alias("r")).first()["r"]
 

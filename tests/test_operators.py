@@ -20,6 +20,7 @@ from alertlens.operators.summaries import filter_date_range, summary_by_district
 from alertlens.operators.types import infer_column_types
 from alertlens.plans.alerts import clean_alerts
 
+# Alias rules, gazetteer rows and sheet lines below are made up for these tests.
 ALIASES = [(1, "MARE_CER", "Maré"), (2, "MARE", "Maré"), (3, "MARE_CER", "Other"),
            (4, "KORO", "Koro"), (5, "KOULIKORO", "Koulikoro"), (6, "YANFO", "\tYanfo")]
 GAZETTEER = [

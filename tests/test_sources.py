@@ -8,6 +8,7 @@ import zipfile
 from alertlens.sources import shapefiles, workbooks
 from alertlens.sources.gazetteer_csv import scan_gazetteer
 
+# The workbook, shapefile and CSV contents below are made up for these tests.
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
