@@ -75,3 +75,44 @@ def test_header_identifier_steps(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r[0] for r in df.select(header_identifier(F.col("v"))).collect()]
     assert got == [reference(v) for v in values]
+
+
+letters = st.text(alphabet=st.sampled_from(list("abAB_é:$\\")), max_size=6)
+
+
+@settings(max_examples=25, deadline=None)
+@given(values=st.lists(letters, min_size=1, max_size=6), pattern=letters.filter(bool), repl=letters)
+def test_replace_first_matches_python(spark, values, pattern, repl):
+    from alertlens.functions.text import replace_first
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(replace_first(F.col("v"), pattern, repl)).collect()]
+    assert got == [v.replace(pattern, repl, 1) for v in values]
+
+
+@settings(max_examples=15, deadline=None)
+@given(values=st.lists(letters, min_size=1, max_size=5),
+       rules=st.lists(st.tuples(letters.filter(bool), letters), min_size=1, max_size=5))
+def test_rewrite_ordered_matches_python(spark, values, rules):
+    from alertlens.operators.places import rewrite_ordered
+
+    aliases = spark.createDataFrame([(i + 1, a, c) for i, (a, c) in enumerate(rules)],
+                                    "position int, alias string, canonical string")
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = [r["rewritten"] for r in rewrite_ordered(df, aliases, "v").orderBy("i").collect()]
+    expected = []
+    for v in values:
+        for a, c in rules:
+            v = v.replace(a, c, 1)
+        expected.append(v)
+    assert got == expected
+
+
+@settings(max_examples=30, deadline=None)
+@given(words=st.lists(st.text(alphabet=st.sampled_from(list("ab é")), min_size=1, max_size=4), max_size=4))
+def test_search_terms_round_trip(words):
+    from alertlens.operators.search import search_terms
+
+    phrases = [w for w in words if w.strip()]
+    query = " ".join(f'"{p}"' for p in phrases)
+    assert search_terms(query) == phrases
