@@ -2,6 +2,7 @@
 
 from alertlens.streaming.refresh import (
     SnapshotStore,
+    compact_store,
     current_registry,
     current_store_alerts,
     run_ingest,
@@ -10,5 +11,5 @@ from alertlens.streaming.refresh import (
     store_district_report,
 )
 
-__all__ = ["SnapshotStore", "current_registry", "current_store_alerts", "run_ingest",
+__all__ = ["SnapshotStore", "compact_store", "current_registry", "current_store_alerts", "run_ingest",
            "start_ingest", "start_workbook_ingest", "store_district_report"]
