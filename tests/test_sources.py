@@ -107,3 +107,25 @@ def test_scan_gazetteer_csv(spark, tmp_path):
         "QM030801,Soso,Maré,QM0308,Bosa,0003\n", encoding="utf-8")
     row = scan_gazetteer(spark, str(tmp_path / "g.csv")).first()
     assert (row["adm2_name"], row["adm1_code"]) == ("Maré", "0003")
+
+
+def test_scan_workbooks_1904_dates(spark, tmp_path):
+    sheet = (f'<worksheet xmlns="{MAIN}"><sheetData>'
+             '<row r="7"><c r="A7" t="inlineStr"><is><t>Date</t></is></c></row>'
+             '<row r="8"><c r="A8" s="1"><v>42067</v></c><c r="B8"><v>42067</v></c>'
+             '<c r="C8" s="2"><v>42067.5</v></c></row></sheetData></worksheet>')
+    styles = (f'<styleSheet xmlns="{MAIN}"><numFmts count="1"><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>'
+              '</numFmts><cellXfs count="3"><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/></cellXfs>'
+              '</styleSheet>')
+    workbook = (f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><workbookPr date1904="1"/><sheets>'
+                '<sheet name="VEILLE" sheetId="1" r:id="rId1"/></sheets></workbook>')
+    rels = ('<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            f'<Relationship Id="rId1" Type="{REL}/worksheet" Target="worksheets/sheet1.xml"/></Relationships>')
+    with zipfile.ZipFile(tmp_path / "old.xlsx", "w") as zf:
+        zf.writestr("xl/workbook.xml", workbook)
+        zf.writestr("xl/_rels/workbook.xml.rels", rels)
+        zf.writestr("xl/styles.xml", styles)
+        zf.writestr("xl/worksheets/sheet1.xml", sheet)
+    scan = workbooks.scan_workbooks(spark, str(tmp_path))
+    line = workbooks.workbook_lines(scan, ["a", "b", "c"]).first()
+    assert (line["a"], line["b"], line["c"]) == ("43529", "42067", "43529.5")
