@@ -53,16 +53,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+def spread(df: DataFrame, max_splits: int = 64) -> DataFrame:
+    """Spread a small scan that yields far fewer splits than the cluster has cores.
 
     A Parquet file splits by row group, so a small fact file can give fewer
     scan tasks than there are cores while every line still needs text
-    cleaning.  Only then are rows dealt round-robin across the default
-    parallelism; a scan with enough splits is left as it is.
+    cleaning.  Only when the scan would keep most cores idle (fewer splits
+    than half the default parallelism) and is small (at most ``max_splits``
+    splits, so the extra shuffle is cheap) are rows dealt round-robin across
+    the default parallelism.  A large scan is left as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df.rdd.getNumPartitions()
+    if splits < cores // 2 and splits <= max_splits:
         return df.repartition(cores)
     return df
 
