@@ -20,10 +20,12 @@ def order_columns(keys: Sequence[str], ascending: Sequence[bool] | bool = True,
 
 def sort_report(report: DataFrame, keys: Sequence[str] | None = None,
                 ascending: Sequence[bool] | bool = True,
-                tie_break: Sequence[str] = ("adm2_code", "adm2_name")) -> DataFrame:
+                tie_break: Sequence[str] = ("adm2_code", "adm2_name", "adm1_code", "adm1_name")) -> DataFrame:
     """Order a report and number its rows from 1 in that order.
 
-    Without keys the order is the code order.  A report has at most one row
+    Ties are broken by district code and name, then region code and name, so
+    the numbering is deterministic.  Without keys the order is the code
+    order.  A report has at most one row
     per gazetteer district, so numbering it in one window is bounded by the
     size of the gazetteer, not by the number of alerts.
     """

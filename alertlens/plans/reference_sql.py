@@ -130,7 +130,8 @@ s AS (SELECT adm2_code, coalesce(sum(households), 0) AS total_households, count(
 rep AS (SELECT d.adm1_name, d.adm2_name, s.total_households, s.alert_count, d.adm1_code, s.adm2_code
         FROM s JOIN districts d ON s.adm2_code = d.adm2_code)
 SELECT row_number() OVER (ORDER BY total_households DESC NULLS LAST, adm2_code ASC NULLS FIRST,
-                          adm2_name ASC NULLS FIRST) AS position, *
+                          adm2_name ASC NULLS FIRST, adm1_code ASC NULLS FIRST,
+                          adm1_name ASC NULLS FIRST) AS position, *
 FROM rep"""
 
 REPORT_CAPTIONS = f"""WITH {_CLEAN_CTES},
