@@ -129,3 +129,36 @@ def test_scan_workbooks_1904_dates(spark, tmp_path):
     scan = workbooks.scan_workbooks(spark, str(tmp_path))
     line = workbooks.workbook_lines(scan, ["a", "b", "c"]).first()
     assert (line["a"], line["b"], line["c"]) == ("43529", "42067", "43529.5")
+
+
+def alert_workbook(path, header, lines):
+    """A one-sheet workbook with ``header`` on row 7 and ``lines`` below (inline strings)."""
+    from xml.sax.saxutils import escape
+
+    def row(n, cells):
+        return f'<row r="{n}">' + "".join(
+            f'<c r="{chr(65 + i)}{n}" t="inlineStr"><is><t>{escape(v)}</t></is></c>'
+            for i, v in enumerate(cells) if v is not None) + "</row>"
+
+    body = row(7, header) + "".join(row(8 + i, c) for i, c in enumerate(lines))
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                                       '<sheet name="VEILLE" sheetId="1" r:id="rId1"/></sheets></workbook>')
+        zf.writestr("xl/_rels/workbook.xml.rels",
+                    '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                    f'<Relationship Id="rId1" Type="{REL}/worksheet" Target="worksheets/sheet1.xml"/>'
+                    "</Relationships>")
+        zf.writestr("xl/worksheets/sheet1.xml", f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>')
+
+
+def test_aligned_lines_follow_headers(spark, tmp_path):
+    alert_workbook(tmp_path / "a.xlsx", ["N° Alerte", "Cercle Accueil", "Effectifs Estimatif des ménages"],
+                   [["a1", "MARE", "4"]])
+    alert_workbook(tmp_path / "b.xlsx", ["Effectifs Estimatif des ménages", "Tel 1", "CERCLE  ACCUEIL", "No Alerte"],
+                   [["5", "000", "Kitaso", "b1"]])
+    alert_workbook(tmp_path / "c.xlsx", ["No Alerte"], [["c1"]])
+    columns = {"alert_ref": ["N_Alerte", "No_Alerte"], "cercle_accueil": ["Cercle_Accueil", "Cercle__Accueil"],
+               "effectifs_menages": ["Effectifs_Estimatif_des_menages"]}
+    scan = workbooks.scan_workbooks(spark, str(tmp_path))
+    got = sorted(tuple(r)[2:] for r in workbooks.aligned_lines(scan, columns).collect())
+    assert got == [("a1", "MARE", "4"), ("b1", "Kitaso", "5"), ("c1", None, None)]
