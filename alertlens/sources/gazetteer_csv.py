@@ -13,13 +13,17 @@ def scan_gazetteer(spark: SparkSession, path: str, columns=GAZETTEER_CSV_COLUMNS
     """Read gazetteer CSV files with a header row; every column is a string.
 
     Columns are matched by header name; extra columns are ignored and missing
-    ones read as null.
+    ones read as null.  Spaces around names are kept, since a gazetteer may
+    spell a district with them.
     """
     raw = (
         spark.read.option("header", True)
         .option("encoding", encoding)
         .option("inferSchema", False)
         .option("escape", '"')
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     present = set(raw.columns)

@@ -42,7 +42,8 @@ def write_report_csv(report: DataFrame, path: str, columns: Sequence[str],
                      headers: Sequence[str], mode: str = "errorifexists") -> str:
     """Write a report as CSV with a header row and every field quoted.
 
-    A null is written as an empty, unquoted field so that it reads back as null.
+    A null is written as an empty field (quoted, like every field) and reads
+    back as null.  Leading and trailing spaces of names are kept.
     """
     (
         report_as_text(report, columns, headers)
@@ -50,7 +51,8 @@ def write_report_csv(report: DataFrame, path: str, columns: Sequence[str],
         .option("header", True)
         .option("quoteAll", True)
         .option("escape", '"')
-        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("encoding", "UTF-8")
         .csv(path)
     )
@@ -58,12 +60,21 @@ def write_report_csv(report: DataFrame, path: str, columns: Sequence[str],
 
 
 def read_report_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read report CSV files back as text columns named ``columns`` (by position)."""
+    """Read report CSV files back as text columns named ``columns`` (by position).
+
+    Quoted fields may hold line breaks, so records are read whole
+    (``multiLine``); report files are small, one task per file.  With every
+    field quoted, a null and an empty text are both written ``""`` and both
+    read back as null.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("escape", '"')
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", True)
         .csv(path)
     )
