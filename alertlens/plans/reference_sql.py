@@ -439,8 +439,17 @@ GROUP BY 1, 2, 3 HAVING count(DISTINCT feed) > 1"""
 
 STORED_DISTRICT_REPORT = DISTRICT_REPORT
 
+EXPORT_REPORT_CSV = f"""WITH r AS ({DISTRICT_REPORT})
+SELECT adm1_name, adm2_name,
+       CASE WHEN total_households = floor(total_households)
+            THEN CAST(CAST(total_households AS HUGEINT) AS VARCHAR)
+            ELSE CAST(total_households AS VARCHAR) END AS total_households,
+       CAST(alert_count AS VARCHAR) AS alert_count, adm1_code, adm2_code
+FROM r"""
+
 QUERIES = {
     "stored_district_report": STORED_DISTRICT_REPORT,
+    "export_report_csv": EXPORT_REPORT_CSV,
     "commune_report": COMMUNE_REPORT,
     "district_gaps": DISTRICT_GAPS,
     "cross_feed_duplicates": CROSS_FEED_DUPLICATES,
