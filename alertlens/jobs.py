@@ -10,11 +10,22 @@ folder and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from alertlens.functions.dates import date_form, parse_date
+from alertlens.functions.styling import DISTRICT_BREAKS, REGION_BREAKS
+from alertlens.functions.text import clean_cell
+from alertlens.operators import cells, headers, places, search, snapshots, summaries
+from alertlens.operators import types as column_types
 from alertlens.plans import alerts as alert_plans
+from alertlens.plans import layers, monitoring, quality
 from alertlens.plans import reports as report_plans
 from alertlens.session import run_folder
-from alertlens.sources.tables import AlertTables
+from alertlens.sources import sinks
+from alertlens.sources.tables import TEXT_COLUMNS, AlertTables
+
+BOUNDARY_COLUMNS = ["code", "layer", "name", "rings"]
+DEFAULT_SEARCH = '"hommes armés" MARE_CER'
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> AlertTables:
@@ -22,22 +33,39 @@ def _tables(spark: SparkSession, tables_dir: str) -> AlertTables:
 
 
 def _current(t: AlertTables, keep=()) -> DataFrame:
+    """Cleaned alerts of current snapshots, carrying the raw columns in ``keep``."""
     raw_cols = list(dict.fromkeys([*alert_plans.RAW_COLUMNS, *keep]))
     return alert_plans.current_alerts(
         t.alert_rows(raw_cols), t.workbook_files(), t.place_aliases(), t.gazetteer(), keep=keep
     )
 
 
+def _all_clean(t: AlertTables) -> DataFrame:
+    """Cleaned alerts of every snapshot."""
+    rows = t.alert_rows(list(alert_plans.RAW_COLUMNS), spread_rows=True)
+    return alert_plans.clean_alerts(rows, t.place_aliases(), t.gazetteer())
+
+
+def _current_raw(t: AlertTables, columns) -> DataFrame:
+    """Raw lines of current snapshots with their feed."""
+    return snapshots.lines_of_current_files(t.alert_rows(list(columns)), t.workbook_files())
+
+
+def _output(spark: SparkSession, out_dir: str | None, job: str, level: str, start, end, prefix: str) -> str:
+    """Folder named by the level and range's file stem, under ``out_dir`` or a fresh run folder."""
+    stem = spark.range(1).select(report_plans.caption_columns(level, start, end, prefix)[1]).first()[0]
+    return f"{(out_dir or run_folder(spark, job)).rstrip('/')}/{stem}"
+
+
+# Cleaning and resolution
+
 def clean_alerts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Clean every line, resolve districts, write the cleaned table, return it read back.
 
     Each written file is sorted by event date, so Parquet row-group statistics
     let a later date-range filter skip most of the table.
     """
-    t = _tables(spark, tables_dir)
-    df = alert_plans.clean_alerts(
-        t.alert_rows(list(alert_plans.RAW_COLUMNS), spread_rows=True), t.place_aliases(), t.gazetteer()
-    )
+    df = _all_clean(_tables(spark, tables_dir))
     path = out or run_folder(spark, "clean_alerts")
     df.sortWithinPartitions("event_date").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -56,6 +84,54 @@ def join_place_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw line with the cell rule applied to its text cells."""
+    return cells.null_tokens(_tables(spark, tables_dir).alert_rows(spread_rows=True), TEXT_COLUMNS)
+
+
+def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inferred type and value count of each raw text column."""
+    rows = _tables(spark, tables_dir).alert_rows(list(TEXT_COLUMNS), spread_rows=True)
+    return column_types.infer_column_types(rows, TEXT_COLUMNS)
+
+
+def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean, unique identifiers for every file's header cells."""
+    return headers.normalize_headers(_tables(spark, tables_dir).workbook_headers()).select(
+        "file_id", "position", "raw_header", "clean_name"
+    )
+
+
+def parse_event_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parsed event and alert dates of every raw line, with the event date's form."""
+    rows = _tables(spark, tables_dir).alert_rows(["file_id", "sheet_row", "date_evenement", "date_alerte"])
+    event = clean_cell(F.col("date_evenement"))
+    return rows.select(
+        "file_id", "sheet_row", "date_evenement",
+        parse_date(event).alias("event_date"),
+        date_form(event).alias("event_form"),
+        parse_date(clean_cell(F.col("date_alerte"))).alias("alert_date"),
+    )
+
+
+def rewrite_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line's place rewritten by the ordered alias rules, first occurrence each."""
+    t = _tables(spark, tables_dir)
+    rows = t.alert_rows(["file_id", "sheet_row", "cercle_accueil"]).withColumn(
+        "_value", clean_cell(F.col("cercle_accueil"))
+    )
+    return places.rewrite_ordered(rows, t.place_aliases(), "_value", "rewritten").select(
+        "file_id", "sheet_row", "cercle_accueil", "rewritten"
+    )
+
+
+def search_rows(spark: SparkSession, tables_dir: str, query: str = DEFAULT_SEARCH) -> DataFrame:
+    """Raw lines where every word or quoted phrase of ``query`` occurs in some cell."""
+    return search.search_rows(_tables(spark, tables_dir).alert_rows(), query, TEXT_COLUMNS)
+
+
+# Reports
+
 def district_report(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Households and alerts per district of current snapshots over a date range."""
     t = _tables(spark, tables_dir)
@@ -70,30 +146,22 @@ def region_report(spark: SparkSession, tables_dir: str, start=None, end=None) ->
 
 def summary_by_district(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Per-district totals without names."""
-    from alertlens.operators.summaries import summary_by_district as summarize
-
-    return summarize(_current(_tables(spark, tables_dir)), start, end)
+    return summaries.summary_by_district(_current(_tables(spark, tables_dir)), start, end)
 
 
 def summary_by_region(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Per-region totals without names."""
-    from alertlens.operators.summaries import summary_by_region as summarize
-
-    return summarize(_current(_tables(spark, tables_dir)), start, end)
+    return summaries.summary_by_region(_current(_tables(spark, tables_dir)), start, end)
 
 
 def distinct_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """District dimension of the gazetteer."""
-    from alertlens.operators.places import distinct_districts as dim
-
-    return dim(_tables(spark, tables_dir).gazetteer())
+    return places.distinct_districts(_tables(spark, tables_dir).gazetteer())
 
 
 def distinct_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region dimension of the gazetteer."""
-    from alertlens.operators.places import distinct_regions as dim
-
-    return dim(_tables(spark, tables_dir).gazetteer())
+    return places.distinct_regions(_tables(spark, tables_dir).gazetteer())
 
 
 def sort_report(spark: SparkSession, tables_dir: str, start=None, end=None,
@@ -110,99 +178,49 @@ def report_captions(spark: SparkSession, tables_dir: str, level: str = "cercles"
     return report_plans.report_captions(_current(t), t.gazetteer(), level, start, end, prefix)
 
 
-def _aliases_gazetteer(t: AlertTables):
-    return t.place_aliases(), t.gazetteer()
-
-
-def _current_raw(t: AlertTables, columns) -> DataFrame:
-    from alertlens.operators.snapshots import lines_of_current_files
-
-    return lines_of_current_files(t.alert_rows(list(columns)), t.workbook_files())
-
-
-def null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw line with the cell rule applied to its text cells."""
-    from alertlens.operators.cells import null_tokens as apply_rule
-    from alertlens.sources.tables import TEXT_COLUMNS
-
-    return apply_rule(_tables(spark, tables_dir).alert_rows(spread_rows=True), TEXT_COLUMNS)
-
-
-def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Inferred type and value count of each raw text column."""
-    from alertlens.operators.types import infer_column_types as infer
-    from alertlens.sources.tables import TEXT_COLUMNS
-
-    return infer(_tables(spark, tables_dir).alert_rows(list(TEXT_COLUMNS), spread_rows=True), TEXT_COLUMNS)
-
-
-def normalize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean, unique identifiers for every file's header cells."""
-    from alertlens.operators.headers import normalize_headers as normalize
+def monthly_district_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly households and alerts per district from current snapshots."""
+    return monitoring.monthly_district_trend(_current(_tables(spark, tables_dir)))
 
-    return normalize(_tables(spark, tables_dir).workbook_headers()).select(
-        "file_id", "position", "raw_header", "clean_name"
-    )
 
+def household_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of households per district."""
+    return monitoring.household_quantiles(_current(_tables(spark, tables_dir)))
 
-def header_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which clean header names appear at which positions, in how many files and when."""
-    from alertlens.operators.headers import normalize_headers as normalize
-    from alertlens.plans.monitoring import header_inventory as inventory
 
+def commune_report(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Households and alerts per host commune of current snapshots over a date range."""
     t = _tables(spark, tables_dir)
-    return inventory(normalize(t.workbook_headers()), t.workbook_files())
-
-
-def parse_event_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed event and alert dates of every raw line, with the event date's form."""
-    from pyspark.sql import functions as F
+    return report_plans.commune_report(_current(t, keep=("commune_accueil",)), t.gazetteer(), start, end)
 
-    from alertlens.functions.dates import date_form, parse_date
-    from alertlens.functions.text import clean_cell
 
-    rows = _tables(spark, tables_dir).alert_rows(["file_id", "sheet_row", "date_evenement", "date_alerte"])
-    event = clean_cell(F.col("date_evenement"))
-    return rows.select(
-        "file_id", "sheet_row", "date_evenement",
-        parse_date(event).alias("event_date"),
-        date_form(event).alias("event_form"),
-        parse_date(clean_cell(F.col("date_alerte"))).alias("alert_date"),
-    )
+def district_gaps(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Gazetteer districts with no current alert in the date range."""
+    t = _tables(spark, tables_dir)
+    return report_plans.district_gaps(_current(t), t.gazetteer(), start, end)
 
 
-def rewrite_ordered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every line's place rewritten by the ordered alias rules, first occurrence each."""
-    from pyspark.sql import functions as F
+def cross_feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current alerts that several feeds report with the same district, date and count."""
+    return report_plans.cross_feed_duplicates(_current(_tables(spark, tables_dir)))
 
-    from alertlens.functions.text import clean_cell
-    from alertlens.operators.places import rewrite_ordered as rewrite
 
+def stored_district_report(spark: SparkSession, tables_dir: str, start=None, end=None,
+                           stored: str | None = None) -> DataFrame:
+    """District report read from the stored cleaned table, written first unless ``stored`` names it."""
     t = _tables(spark, tables_dir)
-    rows = t.alert_rows(["file_id", "sheet_row", "cercle_accueil"]).withColumn(
-        "_value", clean_cell(F.col("cercle_accueil"))
-    )
-    return rewrite(rows, t.place_aliases(), "_value", "rewritten").select(
-        "file_id", "sheet_row", "cercle_accueil", "rewritten"
-    )
-
-
-def search_rows(spark: SparkSession, tables_dir: str, query: str = '"hommes armés" MARE_CER') -> DataFrame:
-    """Raw lines where every word or quoted phrase of ``query`` occurs in some cell."""
-    from alertlens.operators.search import search_rows as search
-    from alertlens.sources.tables import TEXT_COLUMNS
+    alerts = spark.read.parquet(stored) if stored else clean_alerts(spark, tables_dir)
+    return report_plans.stored_district_report(alerts, t.workbook_files(), t.gazetteer(), start, end)
 
-    return search(_tables(spark, tables_dir).alert_rows(), query, TEXT_COLUMNS)
 
+# Quality
 
 def rejected_alerts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write raw lines that cleaning cannot use, with a reason, and return them read back."""
-    from alertlens.plans.quality import rejected_alerts as reject
-
     t = _tables(spark, tables_dir)
     rows = t.alert_rows(["file_id", "sheet_row", "cercle_accueil", "date_evenement", "effectifs_menages"],
                         spread_rows=True)
-    df = reject(rows, *_aliases_gazetteer(t))
+    df = quality.rejected_alerts(rows, t.place_aliases(), t.gazetteer())
     path = out or run_folder(spark, "rejected_alerts")
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -210,242 +228,157 @@ def rejected_alerts(spark: SparkSession, tables_dir: str, out: str | None = None
 
 def unmatched_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place spellings of current snapshots that resolve to no district."""
-    from alertlens.plans.quality import unmatched_places as unmatched
-
     t = _tables(spark, tables_dir)
     lines = _current_raw(t, ["file_id", "cercle_accueil", "date_evenement", "effectifs_menages"])
-    return unmatched(lines, *_aliases_gazetteer(t))
+    return quality.unmatched_places(lines, t.place_aliases(), t.gazetteer())
 
 
 def suggest_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closest district name for each unmatched place spelling (edit distance up to 3)."""
-    from alertlens.plans.quality import suggest_aliases as suggest
-
     t = _tables(spark, tables_dir)
-    return suggest(unmatched_places(spark, tables_dir).select("place", "lines"), t.gazetteer())
+    unmatched = unmatched_places(spark, tables_dir).select("place", "lines")
+    return quality.suggest_aliases(unmatched, t.gazetteer())
 
 
 def gazetteer_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """District names under several codes and codes under several names."""
-    from alertlens.plans.quality import gazetteer_conflicts as conflicts
-
-    return conflicts(_tables(spark, tables_dir).gazetteer())
+    return quality.gazetteer_conflicts(_tables(spark, tables_dir).gazetteer())
 
 
 def alias_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Problems of the alias table against the gazetteer."""
-    from alertlens.plans.quality import alias_checks as checks
-
-    return checks(*_aliases_gazetteer(_tables(spark, tables_dir)))
+    t = _tables(spark, tables_dir)
+    return quality.alias_checks(t.place_aliases(), t.gazetteer())
 
 
 def boundary_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes with no polygon and polygons with no gazetteer code, per level."""
-    from alertlens.plans.quality import boundary_gaps as gaps
-
     t = _tables(spark, tables_dir)
-    return gaps(t.boundaries(["code", "layer", "name"]), t.gazetteer())
+    return quality.boundary_gaps(t.boundaries(["code", "layer", "name"]), t.gazetteer())
 
 
 def region_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current lines whose typed region differs from their district's region."""
-    from alertlens.plans.quality import region_mismatches as mismatches
+    return quality.region_mismatches(_current(_tables(spark, tables_dir), keep=("region_accueil",)))
+
 
-    return mismatches(_current(_tables(spark, tables_dir), keep=("region_accueil",)))
+# Ingest monitoring
+
+def header_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which clean header names appear at which positions, in how many files and when."""
+    t = _tables(spark, tables_dir)
+    return monitoring.header_inventory(headers.normalize_headers(t.workbook_headers()), t.workbook_files())
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines copied more than once within a snapshot file."""
-    from alertlens.plans.monitoring import repeated_lines as repeated
-
-    return repeated(_tables(spark, tables_dir).alert_rows(spread_rows=True))
+    return monitoring.repeated_lines(_tables(spark, tables_dir).alert_rows(spread_rows=True))
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines added and removed by each snapshot against its feed's previous one."""
-    from alertlens.plans.monitoring import snapshot_diff as diff
-
     t = _tables(spark, tables_dir)
-    return diff(t.alert_rows(spread_rows=True), t.workbook_files())
+    return monitoring.snapshot_diff(t.alert_rows(spread_rows=True), t.workbook_files())
 
 
 def feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uploads, current snapshot and resolution rate per feed."""
-    from alertlens.plans.monitoring import feed_status as status
-
     t = _tables(spark, tables_dir)
-    return status(t.alert_rows(["file_id", "cercle_accueil"]), t.workbook_files(), *_aliases_gazetteer(t))
+    return monitoring.feed_status(t.alert_rows(["file_id", "cercle_accueil"]), t.workbook_files(),
+                                  t.place_aliases(), t.gazetteer())
 
 
 def late_alerts(spark: SparkSession, tables_dir: str, threshold_days: int = 30) -> DataFrame:
     """Alerts first reported more than ``threshold_days`` after their event."""
-    from alertlens.plans.monitoring import late_alerts as late
-
     t = _tables(spark, tables_dir)
-    alerts = alert_plans.clean_alerts(
-        t.alert_rows(list(alert_plans.RAW_COLUMNS), spread_rows=True), *_aliases_gazetteer(t)
-    )
-    return late(alerts, t.workbook_files(), threshold_days)
+    return monitoring.late_alerts(_all_clean(t), t.workbook_files(), threshold_days)
 
 
 def latest_alert_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and reference, the line from the newest snapshot holding it."""
-    from alertlens.plans.monitoring import alert_versions, alerts_with_files
-
     t = _tables(spark, tables_dir)
-    alerts = alert_plans.clean_alerts(
-        t.alert_rows(list(alert_plans.RAW_COLUMNS), spread_rows=True), *_aliases_gazetteer(t)
-    )
-    versions = alert_versions(alerts_with_files(alerts, t.workbook_files()))
-    from alertlens.plans.monitoring import VERSION_COLUMNS
-
-    return versions.select(*VERSION_COLUMNS)
-
-
-def household_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile of households per district."""
-    from alertlens.plans.monitoring import household_quantiles as quantiles
-
-    return quantiles(_current(_tables(spark, tables_dir)))
+    lines = monitoring.alerts_with_files(_all_clean(t), t.workbook_files())
+    return monitoring.alert_versions(lines).select(*monitoring.VERSION_COLUMNS)
 
 
 def approx_distinct_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct place spellings per feed over all its snapshots."""
-    from alertlens.plans.monitoring import approx_distinct_places as distinct_places
-
     t = _tables(spark, tables_dir)
-    return distinct_places(t.alert_rows(["file_id", "cercle_accueil"]), t.workbook_files())
+    return monitoring.approx_distinct_places(t.alert_rows(["file_id", "cercle_accueil"]), t.workbook_files())
 
 
-def monthly_district_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly households and alerts per district from current snapshots."""
-    from alertlens.plans.monitoring import monthly_district_trend as trend
-
-    return trend(_current(_tables(spark, tables_dir)))
-
+# Map layers and exports
 
 def label_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label point of every boundary feature."""
-    from alertlens.plans.layers import label_points as points
-
-    return points(_tables(spark, tables_dir).boundaries(["code", "layer", "rings"]))
+    return layers.label_points(_tables(spark, tables_dir).boundaries(["code", "layer", "rings"]))
 
 
 def bubble_layer(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """District circles sized by households, for districts with alerts in range."""
-    from alertlens.operators.summaries import summary_by_district as summarize
-    from alertlens.plans.layers import bubble_layer as bubbles
-
     t = _tables(spark, tables_dir)
-    return bubbles(summarize(_current(t), start, end), t.boundaries(["code", "layer", "name", "rings"]))
+    summary = summaries.summary_by_district(_current(t), start, end)
+    return layers.bubble_layer(summary, t.boundaries(BOUNDARY_COLUMNS))
 
 
 def choropleth_districts(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """District polygons with alerts in range, classed and coloured by households."""
-    from alertlens.operators.summaries import summary_by_district as summarize
-    from alertlens.plans.layers import choropleth_districts as layer
-
     t = _tables(spark, tables_dir)
-    return layer(summarize(_current(t), start, end), t.boundaries(["code", "layer", "name", "rings"]))
+    summary = summaries.summary_by_district(_current(t), start, end)
+    return layers.choropleth_districts(summary, t.boundaries(BOUNDARY_COLUMNS))
 
 
 def choropleth_regions(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Region polygons with alerts in range, classed and coloured by households."""
-    from alertlens.operators.summaries import summary_by_region as summarize
-    from alertlens.plans.layers import choropleth_regions as layer
-
     t = _tables(spark, tables_dir)
-    return layer(summarize(_current(t), start, end), t.boundaries(["code", "layer", "name", "rings"]))
+    summary = summaries.summary_by_region(_current(t), start, end)
+    return layers.choropleth_regions(summary, t.boundaries(BOUNDARY_COLUMNS))
 
 
 def legend_districts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legend of the district classes, with an NA entry when a household count is missing."""
-    from alertlens.functions.styling import DISTRICT_BREAKS
-    from alertlens.plans.layers import legend_table
-
-    return legend_table(_current(_tables(spark, tables_dir)), DISTRICT_BREAKS)
+    return layers.legend_table(_current(_tables(spark, tables_dir)), DISTRICT_BREAKS)
 
 
 def legend_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legend of the region classes, with an NA entry when a household count is missing."""
-    from alertlens.functions.styling import REGION_BREAKS
-    from alertlens.plans.layers import legend_table
-
-    return legend_table(_current(_tables(spark, tables_dir)), REGION_BREAKS)
-
-
-def _level_summary(t: AlertTables, level: str, start, end) -> DataFrame:
-    from alertlens.operators.summaries import summary_by_district, summary_by_region
-
-    alerts = _current(t)
-    return summary_by_district(alerts, start, end) if level == "cercles" else summary_by_region(alerts, start, end)
+    return layers.legend_table(_current(_tables(spark, tables_dir)), REGION_BREAKS)
 
 
 def map_bundle(spark: SparkSession, tables_dir: str, level: str = "cercles", start=None, end=None,
                prefix: str = "Alertes", with_geometry: bool = False) -> DataFrame:
     """All features of the exported map for a level and range, with its title."""
-    from alertlens.plans.layers import map_bundle as bundle
-
     t = _tables(spark, tables_dir)
+    alerts = _current(t)
+    if level == "cercles":
+        summary = summaries.summary_by_district(alerts, start, end)
+    else:
+        summary = summaries.summary_by_region(alerts, start, end)
     title, _ = report_plans.caption_columns(level, start, end, prefix)
-    return bundle(_level_summary(t, level, start, end), t.boundaries(["code", "layer", "name", "rings"]),
-                  title, level, with_geometry)
+    return layers.map_bundle(summary, t.boundaries(BOUNDARY_COLUMNS), title, level, with_geometry)
 
 
 def export_map_features(spark: SparkSession, tables_dir: str, level: str = "cercles", start=None,
                         end=None, prefix: str = "Alertes", out_dir: str | None = None) -> DataFrame:
     """Write the exported map as GeoJSON features named by level and range; return them read back."""
-    from alertlens.sources.sinks import read_map_features, write_map_features
-
     bundle = map_bundle(spark, tables_dir, level, start, end, prefix, with_geometry=True)
-    stem = spark.range(1).select(report_plans.caption_columns(level, start, end, prefix)[1]).first()[0]
-    path = f"{(out_dir or run_folder(spark, 'export_map_features')).rstrip('/')}/{stem}"
-    write_map_features(bundle, path)
-    return read_map_features(spark, path)
+    path = _output(spark, out_dir, "export_map_features", level, start, end, prefix)
+    sinks.write_map_features(bundle, path)
+    return sinks.read_map_features(spark, path)
 
 
 def export_report_csv(spark: SparkSession, tables_dir: str, level: str = "cercles", start=None,
                       end=None, prefix: str = "Alertes", out_dir: str | None = None) -> DataFrame:
     """Write the level's report as CSV with display headers; return the files read back."""
-    from pyspark.sql import functions as F
-
-    from alertlens.sources.sinks import REPORT_TEXT_COLUMNS, read_report_csv, write_report_csv
-
     t = _tables(spark, tables_dir)
     report = report_plans.level_report(_current(t), t.gazetteer(), level, start, end)
     if level == "cercles":
-        columns, headers = report_plans.DISTRICT_REPORT_COLUMNS, report_plans.DISTRICT_HEADERS
+        columns, labels = report_plans.DISTRICT_REPORT_COLUMNS, report_plans.DISTRICT_HEADERS
     else:
-        columns, headers = report_plans.REGION_REPORT_COLUMNS, report_plans.REGION_HEADERS
-    stem = spark.range(1).select(report_plans.caption_columns(level, start, end, prefix)[1]).first()[0]
-    path = f"{(out_dir or run_folder(spark, 'export_report_csv')).rstrip('/')}/{stem}"
-    write_report_csv(report, path, columns, headers)
-    back = read_report_csv(spark, path, columns)
+        columns, labels = report_plans.REGION_REPORT_COLUMNS, report_plans.REGION_HEADERS
+    path = _output(spark, out_dir, "export_report_csv", level, start, end, prefix)
+    sinks.write_report_csv(report, path, columns, labels)
+    back = sinks.read_report_csv(spark, path, columns)
     return back.select(*[
-        F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in REPORT_TEXT_COLUMNS
+        F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in sinks.REPORT_TEXT_COLUMNS
     ])
-
-
-def commune_report(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    """Households and alerts per host commune of current snapshots over a date range."""
-    t = _tables(spark, tables_dir)
-    return report_plans.commune_report(_current(t, keep=("commune_accueil",)), t.gazetteer(), start, end)
-
-
-def district_gaps(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    """Gazetteer districts with no current alert in the date range."""
-    t = _tables(spark, tables_dir)
-    return report_plans.district_gaps(_current(t), t.gazetteer(), start, end)
-
-
-def cross_feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current alerts that several feeds report with the same district, date and count."""
-    return report_plans.cross_feed_duplicates(_current(_tables(spark, tables_dir)))
-
-
-def stored_district_report(spark: SparkSession, tables_dir: str, start=None, end=None,
-                           stored: str | None = None) -> DataFrame:
-    """District report read from the stored cleaned table, written first unless ``stored`` names it."""
-    t = _tables(spark, tables_dir)
-    alerts = spark.read.parquet(stored) if stored else clean_alerts(spark, tables_dir)
-    return report_plans.stored_district_report(alerts, t.workbook_files(), t.gazetteer(), start, end)
