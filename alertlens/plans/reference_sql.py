@@ -4,9 +4,10 @@ Each constant is one self-contained query over the stored tables registered
 as views under their own names (``alert_rows``, ``workbook_files``, ...).
 They are written independently of the Spark plans, row by row in SQL, so a
 test that compares the two checks the plan rather than restating it.
-Queries with approximate results (quantiles, distinct sketches) or with
-iterative logic (ordered rewriting, centroids) are checked in the tests by
-brute force instead.
+Approximate jobs (quantiles, distinct sketches) are stated by their exact
+values, which are among the values they may return; the tests also check
+their error bounds.  Iterative logic (ordered rewriting, centroids) is
+checked in the tests by brute force instead.
 """
 
 from __future__ import annotations
@@ -447,7 +448,25 @@ SELECT adm1_name, adm2_name,
        CAST(alert_count AS VARCHAR) AS alert_count, adm1_code, adm2_code
 FROM r"""
 
+# The exact values below are among those the approximate jobs may return; at
+# these table sizes the sketches give them exactly.
+HOUSEHOLD_QUANTILES = f"""WITH {_CLEAN_CTES},
+v AS (SELECT adm2_code, households,
+             row_number() OVER (PARTITION BY adm2_code ORDER BY households) AS rk,
+             count(*) OVER (PARTITION BY adm2_code) AS n
+      FROM current WHERE households IS NOT NULL)
+SELECT adm2_code, any_value(n) AS n,
+       min(households) FILTER (WHERE rk = CAST(ceil(0.5 * n) AS BIGINT)) AS p50,
+       min(households) FILTER (WHERE rk = CAST(ceil(0.9 * n) AS BIGINT)) AS p90
+FROM v GROUP BY adm2_code"""
+
+APPROX_DISTINCT_PLACES = f"""SELECT w.feed, count(*) AS lines,
+       count(DISTINCT {_cell('a.cercle_accueil')}) AS distinct_places
+FROM alert_rows a JOIN workbook_files w USING (file_id) GROUP BY w.feed"""
+
 QUERIES = {
+    "household_quantiles": HOUSEHOLD_QUANTILES,
+    "approx_distinct_places": APPROX_DISTINCT_PLACES,
     "stored_district_report": STORED_DISTRICT_REPORT,
     "export_report_csv": EXPORT_REPORT_CSV,
     "commune_report": COMMUNE_REPORT,
