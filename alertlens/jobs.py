@@ -382,3 +382,8 @@ def export_report_csv(spark: SparkSession, tables_dir: str, level: str = "cercle
     return back.select(*[
         F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in sinks.REPORT_TEXT_COLUMNS
     ])
+
+
+def shock_report(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Households and alerts per district and kind of shock of current snapshots over a date range."""
+    return report_plans.shock_report(_current(_tables(spark, tables_dir), keep=("type_choc",)), start, end)

@@ -464,7 +464,16 @@ APPROX_DISTINCT_PLACES = f"""SELECT w.feed, count(*) AS lines,
        count(DISTINCT {_cell('a.cercle_accueil')}) AS distinct_places
 FROM alert_rows a JOIN workbook_files w USING (file_id) GROUP BY w.feed"""
 
+SHOCK_REPORT = f"""WITH {_CLEAN_CTES},
+t AS (SELECT c.adm2_code, c.event_date, c.households, {_fold(_cell('a.type_choc'))} AS shock
+      FROM current c JOIN (SELECT DISTINCT file_id, sheet_row, type_choc FROM alert_rows) a
+        ON a.file_id = c.file_id AND a.sheet_row = c.sheet_row)
+SELECT adm2_code, shock, coalesce(sum(households), 0) AS total_households, count(*) AS alert_count
+FROM t WHERE event_date >= DATE '2018-01-01' AND event_date <= current_date
+GROUP BY 1, 2"""
+
 QUERIES = {
+    "shock_report": SHOCK_REPORT,
     "household_quantiles": HOUSEHOLD_QUANTILES,
     "approx_distinct_places": APPROX_DISTINCT_PLACES,
     "stored_district_report": STORED_DISTRICT_REPORT,

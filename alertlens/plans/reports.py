@@ -165,3 +165,19 @@ def stored_district_report(stored_alerts: DataFrame, files: DataFrame, gazetteer
     return summarize(current, "adm2_code").join(distinct_districts(gazetteer), "adm2_code", "inner").select(
         *DISTRICT_REPORT_COLUMNS
     )
+
+
+def shock_report(alerts: DataFrame, start=None, end=None) -> DataFrame:
+    """Households and alerts per district and kind of shock over a date range.
+
+    ``alerts`` carry the raw ``type_choc``.  The kind of shock is typed by
+    hand, so spellings that differ only in case, accents or spacing are
+    folded into one ``shock`` key; a missing kind is its own null group.
+    """
+    from alertlens.functions.text import clean_cell, fold_text
+    from alertlens.operators.summaries import in_date_range, summarize
+
+    typed = alerts.withColumn("shock", fold_text(clean_cell(F.col("type_choc"))))
+    return summarize(typed, ["adm2_code", "shock"], where=in_date_range("event_date", start, end)).select(
+        "adm2_code", "shock", "total_households", "alert_count"
+    )
