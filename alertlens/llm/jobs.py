@@ -8,14 +8,28 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlens.llm import bpe, fingerprints, licenses, mixing, sharding, token_files, vector_search
+from alertlens.llm import (
+    bpe,
+    fingerprints,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    sharding,
+    token_files,
+    toxicity,
+    vector_search,
+)
+from alertlens.llm.labelled import labelled_sample
 from alertlens.session import run_folder
 from alertlens.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+TOXIC_FROM = 0.3
+GOOD_FROM = 0.7
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -61,6 +75,45 @@ def encode_decode(spark: SparkSession, tables_dir: str, tokenizer_dir: str | Non
     return bpe.encode_decode(docs, tokenizer_path(tokenizer_dir))
 
 
+def held_out() -> Column:
+    """A quarter of all ids, whose labels are kept for measuring accuracy."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def with_toxicity(docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` with a toxicity ``score``, learned from the labelled ones among them that are not held out."""
+    labels = read_table(docs.sparkSession, tables_dir, "labels", ["doc_id", "toxic"])
+    sample = labelled_sample(docs, labels, "toxic", use=~held_out())
+    return toxicity.score_toxicity(docs, toxicity.fit(*sample))
+
+
+def with_quality(docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` with a quality ``score``, learned from the labelled ones among them that are not held out."""
+    labels = read_table(docs.sparkSession, tables_dir, "labels", ["doc_id", "quality"])
+    sample = labelled_sample(docs, labels, "quality", use=~held_out())
+    return quality.score_quality(docs, quality.fit(*sample))
+
+
+def classify_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity scores of all documents; from 0.3 on a document counts as toxic."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return with_toxicity(docs, tables_dir).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def classify_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality scores of all documents; from 0.7 on a document counts as good."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return with_quality(docs, tables_dir).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class and number of near duplicates of every document."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "n_links", "n_copies")
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others."""
     vectors = vector_search.quantised(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"]))
