@@ -146,7 +146,11 @@ def fit(texts: Sequence[str | None], labels: Sequence[int], share: float | None
         model.parts["judge"][:] = 0
         model.parts["bias"][:] = prior
         return model
-    x, bag = encode_passages([(t or "").encode("utf-8", "replace") for t in texts])
+    # Texts are encoded a few at a time: the hashing takes many times their size.
+    data = [(t or "").encode("utf-8", "replace") for t in texts]
+    coded = [encode_passages(data[i: i + 32]) for i in range(0, len(data), 32)]
+    x = np.concatenate([rows for rows, _ in coded])
+    bag = np.concatenate([owner + 32 * i for i, (_, owner) in enumerate(coded)])
     first = np.searchsorted(bag, np.arange(len(y) + 1))
     mean = {k: np.zeros_like(v) for k, v in model.parts.items()}
     square = {k: np.zeros_like(v) for k, v in model.parts.items()}

@@ -118,11 +118,15 @@ def fit(texts: Sequence[str | None], labels: Sequence[int], toxic_share: float |
     if not n_toxic or not n_plain:
         share = min(max(float(y.mean()) if len(y) else 0.0, 0.01), 0.99)
         return Model(_TAIL, _TAIL, (math.log(share / (1 - share)), 0.0, 0.0, 0.0))
-    seen = (Counter(), Counter())
-    for text, label in zip(texts, labels):
-        seen[label].update({stem for word in set(window_texts(text)) for stem in _stems(word)})
-    marks = {s for s, n in seen[1].items()
-             if n >= max(3, 0.01 * n_toxic) and n / n_toxic > 20 * (seen[0][s] + 0.5) / n_plain}
+
+    def stems(text: str | None) -> set[bytes]:
+        return {stem for word in set(window_texts(text)) for stem in _stems(word)}
+
+    in_toxic = Counter(stem for text, label in zip(texts, labels) if label for stem in stems(text))
+    in_toxic = {stem: n for stem, n in in_toxic.items() if n >= max(3, 0.01 * n_toxic)}
+    in_plain = Counter(stem for text, label in zip(texts, labels) if not label
+                       for stem in stems(text) & in_toxic.keys())
+    marks = {s for s, n in in_toxic.items() if n / n_toxic > 20 * (in_plain[s] + 0.5) / n_plain}
     plain, toxic = [], []
     for text, label in zip(texts, labels):
         words = window_texts(text)
