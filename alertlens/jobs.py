@@ -18,7 +18,7 @@ from alertlens.functions.text import clean_cell
 from alertlens.operators import cells, headers, places, search, snapshots, summaries
 from alertlens.operators import types as column_types
 from alertlens.plans import alerts as alert_plans
-from alertlens.plans import layers, monitoring, quality
+from alertlens.plans import layers, monitoring, quality, version_table
 from alertlens.plans import reports as report_plans
 from alertlens.session import run_folder
 from alertlens.sources import sinks
@@ -42,7 +42,7 @@ def _current(t: AlertTables, keep=()) -> DataFrame:
 
 def _all_clean(t: AlertTables) -> DataFrame:
     """Cleaned alerts of every snapshot."""
-    rows = t.alert_rows(list(alert_plans.RAW_COLUMNS), spread_rows=True)
+    rows = t.alert_rows(list(alert_plans.RAW_COLUMNS))
     return alert_plans.clean_alerts(rows, t.place_aliases(), t.gazetteer())
 
 
@@ -80,18 +80,18 @@ def join_place_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every cleaned line with codes attached; unmatched places kept with null codes."""
     t = _tables(spark, tables_dir)
     return alert_plans.join_place_codes_all(
-        t.alert_rows(list(alert_plans.RAW_COLUMNS), spread_rows=True), t.place_aliases(), t.gazetteer()
+        t.alert_rows(list(alert_plans.RAW_COLUMNS)), t.place_aliases(), t.gazetteer()
     )
 
 
 def null_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw line with the cell rule applied to its text cells."""
-    return cells.null_tokens(_tables(spark, tables_dir).alert_rows(spread_rows=True), TEXT_COLUMNS)
+    return cells.null_tokens(_tables(spark, tables_dir).alert_rows(), TEXT_COLUMNS)
 
 
 def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Inferred type and value count of each raw text column."""
-    rows = _tables(spark, tables_dir).alert_rows(list(TEXT_COLUMNS), spread_rows=True)
+    rows = _tables(spark, tables_dir).alert_rows(list(TEXT_COLUMNS))
     return column_types.infer_column_types(rows, TEXT_COLUMNS)
 
 
@@ -223,8 +223,7 @@ def stored_district_report(spark: SparkSession, tables_dir: str, start=None, end
 def rejected_alerts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Write raw lines that cleaning cannot use, with a reason, and return them read back."""
     t = _tables(spark, tables_dir)
-    rows = t.alert_rows(["file_id", "sheet_row", "cercle_accueil", "date_evenement", "effectifs_menages"],
-                        spread_rows=True)
+    rows = t.alert_rows(["file_id", "sheet_row", "cercle_accueil", "date_evenement", "effectifs_menages"])
     df = quality.rejected_alerts(rows, t.place_aliases(), t.gazetteer())
     path = out or run_folder(spark, "rejected_alerts")
     df.write.mode("errorifexists").parquet(path)
@@ -277,13 +276,13 @@ def header_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines copied more than once within a snapshot file."""
-    return monitoring.repeated_lines(_tables(spark, tables_dir).alert_rows(spread_rows=True))
+    return monitoring.repeated_lines(_tables(spark, tables_dir).alert_rows())
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines added and removed by each snapshot against its feed's previous one."""
     t = _tables(spark, tables_dir)
-    return monitoring.snapshot_diff(t.alert_rows(spread_rows=True), t.workbook_files())
+    return monitoring.snapshot_diff(t.alert_rows(), t.workbook_files())
 
 
 def feed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,11 +298,19 @@ def late_alerts(spark: SparkSession, tables_dir: str, threshold_days: int = 30)
     return monitoring.late_alerts(_all_clean(t), t.workbook_files(), threshold_days)
 
 
-def latest_alert_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per feed and reference, the line from the newest snapshot holding it."""
+def latest_alert_versions(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Per feed and reference, the line from the newest snapshot holding it.
+
+    The result is a stored table, ``table`` (by default a new one).  Snapshots that it does not hold yet
+    are merged into it; the lines of the others are not read again.
+    """
     t = _tables(spark, tables_dir)
-    lines = monitoring.alerts_with_files(_all_clean(t), t.workbook_files())
-    return monitoring.alert_versions(lines).select(*monitoring.VERSION_COLUMNS)
+    versions = version_table.VersionTable(spark, table or run_folder(spark, "alert_versions"))
+    files = versions.not_merged(t.workbook_files())
+    rows = t.alert_rows(list(alert_plans.RAW_COLUMNS)).join(files.select("file_id"), "file_id", "left_semi")
+    cleaned = alert_plans.clean_alerts(rows, t.place_aliases(), t.gazetteer())
+    versions.merge(monitoring.alerts_with_files(cleaned, files), files)
+    return versions.read().select(*monitoring.VERSION_COLUMNS)
 
 
 def approx_distinct_places(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,58 +35,49 @@ def repeated_lines(rows: DataFrame) -> DataFrame:
 
     ``copies`` counts the rows; ``sheet_rows`` their distinct sheet rows.
     """
-    cells = cleaned_cells(rows).withColumn("line", line_fingerprint())
     shown = ("alert_ref", "date_evenement", "cercle_accueil", "effectifs_menages")
-    per_row = cells.groupBy("file_id", "line", "sheet_row").agg(
-        *[F.any_value(c, ignoreNulls=True).alias(c) for c in shown],
-        count_rows().alias("n"),
-    )
-    grouped = per_row.groupBy("file_id", "line").agg(
-        *[F.any_value(c, ignoreNulls=True).alias(c) for c in shown],
-        F.sum("n").alias("copies"),
-        count_rows().alias("sheet_rows"),
-    )
+    # Equal lines have equal cells, so the cells shown can be keys.  One shuffle serves both steps.
+    cells = (cleaned_cells(rows).select("file_id", line_fingerprint().alias("line"), "sheet_row", *shown)
+             .repartition("file_id", "line"))
+    per_row = cells.groupBy("file_id", "line", *shown, "sheet_row").agg(count_rows().alias("n"))
+    grouped = per_row.groupBy("file_id", "line", *shown).agg(
+        F.sum("n").alias("copies"), count_rows().alias("sheet_rows"))
     return grouped.where(F.col("copies") > 1).select("file_id", *shown, "copies", "sheet_rows")
 
 
 def file_sequence(files: DataFrame) -> DataFrame:
-    """Each file with the file just before it in its feed (by upload time, then path)."""
+    """Each file with its place in its feed (by upload time, then path) and the file just before it."""
     order = Window.partitionBy("feed").orderBy("modified_at", "path", "file_id")
-    return files.select("feed", "file_id", F.lag("file_id").over(order).alias("previous_file_id"))
+    return files.select("feed", "file_id", F.row_number().over(order).alias("turn"),
+                        F.lag("file_id").over(order).alias("previous_file_id"))
 
 
 def snapshot_diff(rows: DataFrame, files: DataFrame) -> DataFrame:
     """Lines added and removed by each snapshot against its feed's previous one.
 
-    Lines are multisets.  A small mapping sends every file's lines once to
-    the file itself (+1) and once to the file after it (-1); one scan of the
-    lines joined to that mapping and one aggregate per (file, line) give both
-    counts, with no join on the line itself.
+    Lines are multisets.  They are dealt once by feed and line; there each
+    snapshot's count of a line is compared with the count in the snapshot before,
+    and a line that the next snapshot lacks counts as removed by that one.
     """
     seq = file_sequence(files)
-    own = seq.select("file_id", F.col("file_id").alias("target"), F.lit(1).alias("n_this"),
-                     F.lit(0).alias("n_prev"))
-    following = seq.where(F.col("previous_file_id").isNotNull()).select(
-        F.col("previous_file_id").alias("file_id"), F.col("file_id").alias("target"),
-        F.lit(0).alias("n_this"), F.lit(1).alias("n_prev"),
-    )
-    targets = own.unionByName(following)
-    lines = cleaned_cells(rows).select("file_id", line_fingerprint().alias("line"))
-    per_line = lines.join(targets, "file_id", "inner").groupBy("target", "line").agg(
-        F.sum("n_this").alias("n_this"), F.sum("n_prev").alias("n_prev")
-    )
-    per_file = per_line.groupBy("target").agg(
-        F.sum("n_this").alias("lines"),
-        F.sum(F.greatest(F.col("n_this") - F.col("n_prev"), F.lit(0))).alias("added"),
-        F.sum(F.greatest(F.col("n_prev") - F.col("n_this"), F.lit(0))).alias("removed"),
-    )
-    out = seq.join(per_file, seq["file_id"] == per_file["target"], "left")
-    return out.select(
+    counts = (cleaned_cells(rows).select("file_id", line_fingerprint().alias("line"))
+              .join(seq.select("file_id", "feed", "turn"), "file_id")
+              .select("feed", "line", "turn").repartition("feed", "line")
+              .groupBy("feed", "line", "turn").agg(count_rows().alias("n")))
+    order = Window.partitionBy("feed", "line").orderBy("turn")
+    before = F.when(F.lag("turn").over(order) == F.col("turn") - 1, F.lag("n").over(order)).otherwise(0)
+    gone = F.when(F.lead("turn").over(order) == F.col("turn") + 1, 0).otherwise(F.col("n"))
+    compared = counts.withColumns({"before": before, "gone": gone})
+    zero = F.lit(0).cast("bigint")
+    here = F.struct("turn", F.col("n").alias("lines"), F.greatest(F.col("n") - F.col("before"), zero).alias("added"),
+                    F.greatest(F.col("before") - F.col("n"), zero).alias("removed"))
+    following = F.struct((F.col("turn") + 1).alias("turn"), zero.alias("lines"), zero.alias("added"),
+                         F.col("gone").cast("bigint").alias("removed"))
+    per_file = (compared.select("feed", F.inline(F.array(here, following))).groupBy("feed", "turn")
+                .agg(*[F.sum(c).alias(c) for c in ("lines", "added", "removed")]))
+    return seq.join(per_file, ["feed", "turn"], "left").select(
         "feed", "file_id", "previous_file_id",
-        F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
-        F.coalesce("added", F.lit(0)).cast("bigint").alias("added"),
-        F.coalesce("removed", F.lit(0)).cast("bigint").alias("removed"),
-    )
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lines", "added", "removed")])
 
 
 def feed_status(rows: DataFrame, files: DataFrame, aliases: DataFrame, gazetteer: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Text cells of a sheet line, in sheet order (header positions 1 to 11).
@@ -53,21 +54,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame, max_splits: int = 64) -> DataFrame:
-    """Spread a small scan that yields far fewer splits than the cluster has cores.
-
-    A Parquet file splits by row group, so a small fact file can give fewer
-    scan tasks than there are cores while every line still needs text
-    cleaning.  Only when the scan would keep most cores idle (fewer splits
-    than half the default parallelism) and is small (at most ``max_splits``
-    splits, so the extra shuffle is cheap) are rows dealt round-robin across
-    the default parallelism.  A large scan is left as it is.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < cores // 2 and splits <= max_splits:
-        return df.repartition(cores)
-    return df
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet files under ``path``, or no rows where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 class AlertTables:
@@ -80,10 +74,8 @@ class AlertTables:
     def read(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name, columns)
 
-    def alert_rows(self, columns: Sequence[str] | None = None, spread_rows: bool = False) -> DataFrame:
-        """Raw sheet lines; ``spread_rows`` spreads a narrow scan for jobs that clean every line."""
-        rows = self.read("alert_rows", columns)
-        return spread(rows) if spread_rows else rows
+    def alert_rows(self, columns: Sequence[str] | None = None) -> DataFrame:
+        return self.read("alert_rows", columns)
 
     def workbook_files(self, columns: Sequence[str] | None = None) -> DataFrame:
         return self.read("workbook_files", columns)

@@ -47,15 +47,3 @@ def test_stored_report_pushes_the_range_into_the_scan(spark, sf001, tmp_path):
     assert "GreaterThanOrEqual(event_date,2019-01-01)" in plan and "LessThanOrEqual(event_date,2019-12-31)" in plan
     same = jobs.district_report(spark, sf001, "2019-01-01", "2019-12-31")
     assert sorted(map(tuple, df.collect())) == sorted(map(tuple, same.collect()))
-
-
-def test_spread_only_touches_small_narrow_scans(spark):
-    from alertlens.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    assert spread(narrow).rdd.getNumPartitions() == (cores if cores >= 4 else 1)
-    wide = spark.range(100).repartition(max(cores, 2))
-    assert spread(wide).rdd.getNumPartitions() == max(cores, 2)
-    many = spark.range(1000).repartition(200)
-    assert spread(many).rdd.getNumPartitions() == 200
