@@ -142,7 +142,7 @@ def boundary_features(scan: DataFrame, fields: Mapping[str, tuple[str, str]],
 
     Dates (type ``date``) are read from ``YYYYMMDD``; other types use
     ``try_cast``.  ``layer`` (default: the file name without folder) is added
-    as ``layer``.  Features of projected layers are dropped.
+    as ``layer``.  A projected layer fails the job with an error that names it.
     """
     cols = []
     for out, (field, kind) in fields.items():
@@ -154,4 +154,6 @@ def boundary_features(scan: DataFrame, fields: Mapping[str, tuple[str, str]],
         else:
             cols.append(v.try_cast(kind).alias(out))
     layer_col = layer if layer is not None else F.regexp_extract("stem", r"([^/]+)$", 1)
-    return scan.where(~F.col("projected")).select(*cols, layer_col.alias("layer"), "rings")
+    refusal = F.concat(F.lit("not in longitude and latitude: layer "), F.col("stem"))
+    rings = F.when(F.col("projected"), F.raise_error(refusal)).otherwise(F.col("rings"))
+    return scan.select(*cols, layer_col.alias("layer"), rings.alias("rings"))

@@ -22,7 +22,7 @@ REPORT_TEXT_COLUMNS = ("adm1_name", "adm2_name", "total_households", "alert_coun
 LAYER_STYLE = {
     "base": {"stroke": False, "color": "grey", "weight": 1.0, "fill_opacity": 0.5},
     "fill": {"stroke": True, "color": "white", "weight": 2.0, "fill_opacity": 0.9},
-    "circle": {"stroke": True, "color": "red", "weight": 3.0, "fill_opacity": 0.9},
+    "circle": {"stroke": True, "color": "#FCE3E4", "weight": 3.0, "fill_opacity": 0.9},
 }
 
 

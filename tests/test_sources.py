@@ -162,3 +162,30 @@ def test_aligned_lines_follow_headers(spark, tmp_path):
     scan = workbooks.scan_workbooks(spark, str(tmp_path))
     got = sorted(tuple(r)[2:] for r in workbooks.aligned_lines(scan, columns).collect())
     assert got == [("a1", "MARE", "4"), ("b1", "Kitaso", "5"), ("c1", None, None)]
+
+
+def test_a_damaged_workbook_is_reported_and_the_others_load(spark, tmp_path):
+    from alertlens.sources import workbooks
+    from test_streaming import write_alert_workbook
+
+    # Made-up workbooks; one is cut off in the middle.
+    write_alert_workbook(tmp_path / "a" / "good.xlsm", [["r1", None, "2020-01-01"]])
+    write_alert_workbook(tmp_path / "a" / "bad.xlsx", [["r2"]])
+    data = (tmp_path / "a" / "bad.xlsx").read_bytes()
+    (tmp_path / "a" / "bad.xlsx").write_bytes(data[: len(data) // 2])
+    scan = workbooks.scan_workbooks(spark, str(tmp_path))
+    assert [r.path[-9:] for r in workbooks.workbook_files(scan).collect()] == ["good.xlsm"]
+    assert [r.alert_ref for r in workbooks.workbook_lines(scan, ["alert_ref"]).collect()] == ["r1"]
+    bad = workbooks.unreadable_workbooks(scan).collect()
+    assert [r.path[-8:] for r in bad] == ["bad.xlsx"] and bad[0].error.startswith("BadZipFile")
+
+
+def test_a_projected_layer_is_refused(spark):
+    import pytest
+
+    from alertlens.sources.shapefiles import boundary_features
+
+    scan = spark.sql("select '/maps/adm1' stem, map('NAME', 'x') attributes, true projected, "
+                     "cast(null as array<array<struct<x:double,y:double>>>) rings")
+    with pytest.raises(Exception, match="longitude and latitude: layer /maps/adm1"):
+        boundary_features(scan, {"name": ("NAME", "string")}).collect()
