@@ -12,8 +12,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
+from pyspark.sql import SparkSession
+
 from alertlens import jobs
-from alertlens.session import local_session
 
 
 def job_names() -> list[str]:
@@ -33,7 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     args = parser.parse_args(argv)
 
-    spark = local_session()
+    # Master and settings are those that spark-submit or the environment gives.
+    spark = SparkSession.builder.appName(f"alertlens {args.job}").getOrCreate()
     fn = getattr(jobs, args.job)
     params = inspect.signature(fn).parameters
     kwargs = {k: v for k, v in (("start", args.start), ("end", args.end)) if v is not None and k in params}

@@ -21,8 +21,9 @@ FRENCH_MONTHS = (
     "juillet", "août", "septembre", "octobre", "novembre", "décembre",
 )
 
-# Year-first day, '-' or '/' used consistently, optionally a space and a time.
-YEAR_FIRST = r"(?s)^(\d{4})([-/])(\d{2})\2(\d{2})( .*)?$"
+# Year-first day, '-' or '/' used consistently, optionally a space and a time.  The slip repair turns
+# the first ':' of a time into '/'.
+YEAR_FIRST = r"^(\d{4})([-/])(\d{2})\2(\d{2})( \d{1,2}([:/]\d{2}){1,2}(\.\d+)?)?$"
 # Plain positive number: digits with optional decimals.
 SERIAL = r"^\d+(\.\d+)?$"
 
@@ -68,8 +69,8 @@ def date_form(c: Column) -> Column:
     return (
         F.when(c.isNull(), F.lit("null"))
         .when(parse_year_first(c).isNotNull(), F.lit("iso"))
-        .when(parse_year_first(fixed).isNotNull(), F.lit("repaired"))
-        .when(parse_serial(fixed).isNotNull(), F.lit("serial"))
+        .when(parse_serial(c).isNotNull(), F.lit("serial"))
+        .when(F.coalesce(parse_year_first(fixed), parse_serial(fixed)).isNotNull(), F.lit("repaired"))
         .otherwise(F.lit("invalid"))
     )
 

@@ -31,16 +31,6 @@ FOLD_ACCENTED = ACCENTED + "áíóúýÿñãõåÁÍÓÚÝŸÑÃÕÅìòÌÒ"
 FOLD_UNACCENTED = UNACCENTED + "aiouyynaoaAIOUYYNAOAioIO"
 
 
-def regex_literal(text: str) -> str:
-    """Escape ``text`` so that a Java regular expression matches it literally."""
-    return "".join("\\" + ch if ch in "\\^$.|?*+()[]{}-/#&~" else ch for ch in text)
-
-
-def replacement_literal(text: str) -> str:
-    """Escape ``text`` for use as a Java regex replacement string."""
-    return text.replace("\\", "\\\\").replace("$", "\\$")
-
-
 def clean_cell(c: Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
     """Strip white space from both ends; empty or a null token becomes null.
 

@@ -29,11 +29,6 @@ def map_prefixed_columns(df: DataFrame, prefix: str,
     return df.withColumns({c: fn(F.col(c)) for c in targets}) if targets else df
 
 
-def project_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pick and order columns."""
-    return df.select(*columns)
-
-
 def relabel_columns(df: DataFrame, names: Mapping[str, str] | Sequence[str]) -> DataFrame:
     """Rename by mapping ``{old: new}`` or positionally by a list of new names."""
     if isinstance(names, Mapping):

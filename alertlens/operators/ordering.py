@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 def order_columns(keys: Sequence[str], ascending: Sequence[bool] | bool = True,
                   tie_break: Sequence[str] = ()) -> list[Column]:
-    """Sort expressions: nulls first when ascending, last when descending, then tie-breaks."""
+    """Sort expressions: nulls first when ascending, last when descending, then tie-breaks.
+
+    A list of flags must have one for each key."""
     if isinstance(ascending, bool):
         ascending = [ascending] * len(keys)
     cols = [F.col(k).asc_nulls_first() if a else F.col(k).desc_nulls_last()
-            for k, a in zip(keys, ascending)]
+            for k, a in zip(keys, ascending, strict=True)]
     return cols + [F.col(t).asc_nulls_first() for t in tie_break if t not in keys]
 
 

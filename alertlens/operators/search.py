@@ -9,20 +9,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TERM = re.compile(r'"([^"]*)"|(\S+)')
+_PHRASE = re.compile(r'"([^"]*)"')
 
 
 def search_terms(query: str) -> list[str]:
-    """Double-quoted phrases and the remaining white-space-separated words.
+    """Double-quoted phrases, then the remaining white-space-separated words.
 
-    An unmatched quote counts as part of a word.  Empty phrases are dropped.
+    A phrase ends the word it touches.  An unmatched quote counts as part of a
+    word.  Empty phrases are dropped.
     """
-    terms = []
-    for phrase, word in _TERM.findall(query or ""):
-        term = phrase if phrase else word
-        if term:
-            terms.append(term)
-    return terms
+    phrases = _PHRASE.findall(query or "")
+    return [p for p in phrases if p] + _PHRASE.sub(" ", query or "").split()
 
 
 def search_rows(df: DataFrame, query: str, columns: Sequence[str]) -> DataFrame:

@@ -30,9 +30,9 @@ def _repair(x: str) -> str:
 
 def _ymd(s: str) -> str:
     return (
-        f"(CASE WHEN regexp_full_match({s}, '(?s)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( .*)?') "
+        f"(CASE WHEN regexp_full_match({s}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{1,2}}([:/][0-9]{{2}}){{1,2}}([.][0-9]+)?)?') "
         f"THEN CAST(try_strptime(substr({s}, 1, 10), '%Y-%m-%d') AS DATE) "
-        f"WHEN regexp_full_match({s}, '(?s)[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}( .*)?') "
+        f"WHEN regexp_full_match({s}, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}}( [0-9]{{1,2}}([:/][0-9]{{2}}){{1,2}}([.][0-9]+)?)?') "
         f"THEN CAST(try_strptime(substr({s}, 1, 10), '%Y/%m/%d') AS DATE) END)"
     )
 

@@ -74,6 +74,8 @@ def test_parse_date(spark, raw, expected):
 
 @pytest.mark.parametrize("raw, form", [
     (None, "null"), ("2019-03-05", "iso"), ("2019-03-05 10:00", "iso"), ("201ç-03-05", "repaired"),
+    ("2019-03-05 10:30:07", "iso"), ("2019-03-05 environ", "invalid"), ("2019-03-05 au 2019-04-01", "invalid"),
+    ("4352ç", "repaired"), ("43529.75", "serial"), ("20190305", "invalid"),
     ("2019:03/05", "repaired"), ("43529", "serial"), ("05/03/2019", "invalid"), ("2019-02-30", "invalid"),
 ])
 def test_date_form(spark, raw, form):

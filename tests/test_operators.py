@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -138,6 +140,7 @@ def test_infer_column_types(spark):
 
 def test_search_terms_and_rows(spark):
     assert search_terms('"hommes armés" MARE_CER  x') == ["hommes armés", "MARE_CER", "x"]
+    assert search_terms('MARE_CER"hommes armés"x') == ["hommes armés", "MARE_CER", "x"]
     assert search_terms("") == []
     df = spark.createDataFrame(
         [(1, "Hommes Armés vus", "mare_cer"), (2, "hommes  armés", "MARE_CER"), (3, None, "MARE_CER hommes armés")],
@@ -201,3 +204,10 @@ def test_report_rows_per_spelling_and_kept_plus_dropped(spark):
     dropped = rejected_alerts(rows, aliases(spark), unique_names).where(
         F.col("reason").isin("no_place", "unknown_place")).count()
     assert kept + dropped == rows.count()
+
+
+def test_a_short_list_of_sort_flags_is_refused():
+    from alertlens.operators.ordering import order_columns
+
+    with pytest.raises(ValueError):
+        order_columns(["a", "b"], [True])
