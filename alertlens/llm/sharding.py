@@ -36,6 +36,16 @@ def assign_slots(loads: list[Load], shards: int) -> dict[tuple[int, int], int]:
     return to
 
 
+def assign_whole_slots(loads: list[Load], shards: int, apart: set[int]) -> dict[tuple[int, int], int]:
+    """A first map that keeps the cells of a slot together, but for the slots in ``apart``."""
+    units: dict[tuple[int, int], list[Load]] = defaultdict(list)
+    for load in loads:
+        units[load.virtual_slot, load.cell if load.virtual_slot in apart else 0].append(load)
+    to = assign_slots([Load(*unit, sum(x.bytes for x in held), sum(x.n_rows for x in held))
+                       for unit, held in units.items()], shards)
+    return {(x.virtual_slot, x.cell): to[unit] for unit, held in units.items() for x in held}
+
+
 def rebalance_slots(current: dict[tuple[int, int], int], loads: list[Load], shards: int,
                     tolerance: float = 0.01) -> dict[tuple[int, int], int]:
     """Edit a map for new loads or more shards, moving only what the balance needs.
@@ -94,10 +104,11 @@ def shard_documents(docs: DataFrame, shards: int = 8, slots: int = 4096, cells:
                     map_folder: str | None = None, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Put every document into a shard so that the shards hold near equal bytes.
 
-    A document's virtual slot is a hash of its text, so equal texts share a shard.  A slot that alone
-    outweighs a shard's fair share is cut into ``cells`` by a hash of the id.  Bytes are summed per
-    cell, the cells are assigned to shards, and the map is written as version 1 to ``map_folder`` (a
-    new folder under the shared root by default) and read back to place the rows.
+    A document's virtual slot is a hash of its text, so equal texts share a shard.  A slot with many
+    times the usual number of rows is cut into ``cells`` by a hash of the id, so that several tasks
+    number its rows; the cells stay in one shard unless the slot alone outweighs a shard's fair share.
+    Bytes are summed per cell, the cells are assigned to shards, and the map is written as version 1
+    to ``map_folder`` (a new folder under the shared root by default) and read back to place the rows.
 
     Returns ``doc_id, size, text_crc32, shard, row_in_shard, virtual_slot, map_version``; the rows of
     a shard are numbered from 0 without gaps.  Size is the text's UTF-8 bytes plus 1.  Null and empty texts weigh
@@ -111,9 +122,11 @@ def shard_documents(docs: DataFrame, shards: int = 8, slots: int = 4096, cells:
     slot = F.pmod("text_hash", F.lit(slots)).cast("int")
 
     # At most one row per slot reaches the driver, then one per cell.
-    per_slot = sized.groupBy(slot.alias("slot")).agg(F.sum("size").alias("bytes")).collect()
-    fair = sum(r.bytes for r in per_slot) / shards
-    heavy = [r.slot for r in per_slot if r.bytes > fair]
+    per_slot = (sized.groupBy(slot.alias("slot"))
+                .agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n_rows")).collect())
+    all_bytes, all_rows = sum(r.bytes for r in per_slot), sum(r.n_rows for r in per_slot)
+    apart = {r.slot for r in per_slot if r.bytes > all_bytes / shards}
+    heavy = sorted(apart | {r.slot for r in per_slot if r.n_rows > 16 * max(1, all_rows / slots)})
 
     def cell() -> Column:
         own = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(cells)).cast("int")
@@ -123,7 +136,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, slots: int = 4096, cells:
     loads = [Load(*r) for r in rows.groupBy("virtual_slot", "cell")
              .agg(F.sum("size"), F.count(F.lit(1))).collect()]
     folder = map_folder or run_folder(spark, "slot-map")
-    write_map(spark, folder, 1, loads, assign_slots(loads, shards))
+    write_map(spark, folder, 1, loads, assign_whole_slots(loads, shards, apart))
     in_cell = Window.partitionBy("virtual_slot", "cell").orderBy("text_hash", "doc_id", "size")
     return (rows.withColumn("row", F.row_number().over(in_cell) - 1)
             .join(F.broadcast(read_map(spark, folder, 1).drop("bytes", "n_rows")), ["virtual_slot", "cell"])

@@ -34,6 +34,17 @@ def test_equal_texts_share_a_shard(spark):
     assert all(len(s) == 1 for s in shards.values())
 
 
+def test_a_common_text_is_cut_into_cells_of_one_shard(spark):
+    docs = spark.createDataFrame([(i, "common" if i % 20 == 0 else f"text {i}") for i in range(8000)],
+                                 "doc_id bigint, text string")
+    got = shard_documents(docs).collect()
+    assert len({r.shard for r in got if r.text_crc32 == zlib.crc32(b"common")}) == 1
+    rows = defaultdict(list)
+    for row in got:
+        rows[row.shard].append(row.row_in_shard)
+    assert all(sorted(r) == list(range(len(r))) for r in rows.values())
+
+
 def test_growing_moves_cells_only_into_the_new_shard():
     loads = [Load(i, 0, 100 + i * 7 % 50, 3) for i in range(1000)]
     first = assign_slots(loads, 8)
