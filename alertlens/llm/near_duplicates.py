@@ -2,8 +2,9 @@
 
 Every text has a signature of minimum hashes, cut into several trees.  In each tree the signatures
 form a trie; texts that share a prefix of it meet.  Long prefixes come first.  They are shortened
-until the links found, weighed by how likely each was to be found, reach the target recall.  All texts
-that meet are compared exactly.
+until a pair just at the threshold meets with the target recall, so that no pair depends on how many
+closer ones there are, and the links found, weighed by how likely each was to be found, reach it too.
+All texts that meet are compared exactly.
 
 Groups of near copies are never written out as pairs.  Tasks count each text's links and hand on one
 edge per text, from which the classes are built.
@@ -265,6 +266,9 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), text: str = "tex
         links = found if links is None else links.unionByName(found)
         done = compared if done is None else done.unionByName(compared)
         longer = depth
+        # Many close copies would hide the loss of pairs near the threshold in the sums over all links.
+        if forest.chance(forest.threshold, depth) < forest.recall:
+            continue
         sums = links.agg(F.sum("found").alias("found"), F.sum("expected").alias("expected")).first()
         if sums.found and sums.found >= forest.recall * sums.expected:
             break

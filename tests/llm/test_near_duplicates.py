@@ -63,6 +63,22 @@ def test_equals_a_full_comparison(spark):
     assert {r.doc_id: (r.class_id, r.n_links) for r in got} == want
 
 
+def test_many_close_copies_do_not_hide_pairs_at_the_threshold(spark):
+    # Invented words: pairs of similarity 0.80 beside one large group of closer copies.
+    rng = random.Random(5)
+    texts = []
+    for pair in range(400):
+        words = [f"p{pair}x{i}" for i in range(50)]
+        texts += [" ".join(words), " ".join([*words[:25], "other", *words[26:]])]
+    base = [f"g{i}" for i in range(200)]
+    for copy in range(150):
+        at = rng.randrange(200)
+        texts.append(" ".join([*base[:at], f"c{copy}", *base[at + 1:]]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.n_links for r in near_duplicates(docs).collect()}
+    assert [i for i in range(800) if got[i] != 1] == []
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     got = near_duplicates(odd_docs).collect()
     assert len(got) == odd_docs.count()
