@@ -35,6 +35,8 @@ NOTICES = (
     ("redistribution and use in source and binary forms", "bsd"),
 )
 
+_NUMBERS = regex.compile(r"[0-9]+")
+
 
 class Found(NamedTuple):
     """A notice in a text: its first word, the word after its last, and the edits it needs."""
@@ -49,29 +51,29 @@ class Found(NamedTuple):
 class NoticeSearch:
     """Finds phrases in texts of plain words, allowing one edit per ``letters_per_edit`` letters.
 
-    Digits and phrases too short for an edit must match exactly.
+    Phrases too short for an edit must match exactly, and so must the numbers of a phrase that names any.
     """
 
     def __init__(self, phrases: Sequence[tuple[str, str]], letters_per_edit: int = 8):
         self.notices = []
         for phrase, label in phrases:
-            edits = sum(c.isalpha() for c in phrase) // letters_per_edit if not regex.search(r"\d", phrase) else 0
+            edits = sum(c.isalpha() for c in phrase) // letters_per_edit
             cuts = [len(phrase) * i // (edits + 1) for i in range(edits + 2)]
             seeds = [(phrase[a:b], a) for a, b in zip(cuts, cuts[1:])]
             pattern = regex.compile(rf"(?b)(?<![^ ])(?:{regex.escape(phrase, literal_spaces=True)}){{e<={edits}}}(?![^ ])")
-            self.notices.append((phrase, label, edits, seeds, pattern))
+            self.notices.append((phrase, label, edits, seeds, pattern, _NUMBERS.findall(phrase)))
 
     def search(self, text: str) -> list[Found]:
         """All notices in ``text``, plain words with one space between them, in order."""
         found = {}
-        for phrase, label, edits, seeds, pattern in self.notices:
+        for phrase, label, edits, seeds, pattern, numbers in self.notices:
             for seed, offset in seeds:
                 at = text.find(seed)
                 while at >= 0:
                     # One more character on each side shows whether words end there.
                     start = max(0, at - offset - edits - 1)
                     match = pattern.search(text, start, at - offset + len(phrase) + edits + 1)
-                    if match:
+                    if match and (not numbers or _NUMBERS.findall(match[0]) == numbers):
                         # A match may take in a space at its edge as an edit; the words it covers count.
                         a, b = match.span()
                         first = text.count(" ", 0, a + (text[a] == " "))

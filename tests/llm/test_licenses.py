@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from alertlens.llm.licenses import PHRASES, NoticeSearch, scan_licenses
+from alertlens.llm.licenses import NOTICES, PHRASES, NoticeSearch, scan_licenses
 
 # Made-up notices around invented words.
 TEXTS = [
@@ -49,6 +49,18 @@ def test_an_edit_anywhere_leaves_a_seed():
             assert search.search(f"some words {edited} more"), edited
 
 
+def test_notices_with_a_version_allow_edits_but_in_its_numbers():
+    search = NoticeSearch(NOTICES)
+    for text, labels in [
+        ("the gnu general public licence version 3 applies", {"gpl-3.0"}),
+        ("gnu general publik license version 2", {"gpl-2.0"}),
+        ("apache licence version 2 0", {"apache-2.0"}),
+        ("apache licence version 1 0", set()), ("apache license version 20", set()),
+        ("gnu general public licence version 1", set()), ("gnu general public license version", set()),
+    ]:
+        assert {f.label for f in search.search(text)} == labels, text
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = scan_licenses(odd_docs).collect()
     assert len(got) == odd_docs.count()
