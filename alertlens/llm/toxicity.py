@@ -1,14 +1,15 @@
 """Toxicity by compression distance.
 
 Text compresses better with a dictionary of text like it.  One zstandard dictionary is trained on
-ordinary text and one on what toxic text has beyond it.  Each window, a word with its edges, is
-compressed with both; the bytes that the toxic dictionary saves are its distance.  A document's score
+ordinary text and one on what toxic text has beyond it.  Each window, a word with its edges or a piece
+of a long one, is compressed with both; the bytes that the toxic dictionary saves are its distance.  A document's score
 comes from its most toxic windows, through thresholds calibrated on labelled documents.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -26,6 +27,8 @@ from alertlens.llm.batches import slices
 _TAIL = b"\xff\xfe\xfd\xfc\xfb\xfa\xf9\xf8" * 4
 _WINDOW = 24
 _STEM = range(6, 11)
+# First bytes of characters outside ASCII.
+_WIDE = re.compile(rb"[\xc2-\xf4]")
 
 
 class Model(NamedTuple):
@@ -37,20 +40,32 @@ class Model(NamedTuple):
 
 
 def window_texts(text: str | None) -> list[bytes]:
-    """The words of a whole text in lower case."""
-    return (text or "").lower().encode("utf-8", "replace").split()
+    """The windows of a whole text in lower case: its words, and overlapping pieces of the long ones."""
+    words = " ".join((text or "").lower().split()).encode("utf-8", "replace").split(b" ")
+    if max(map(len, words)) <= _WINDOW:
+        return words if words[0] else []
+    return [window for word in words for window in (_pieces(word) if len(word) > _WINDOW else (word,))]
 
 
-def _framed(word: bytes) -> bytes:
-    """A word with its edges; the middle of one longer than a window is passed over, its ends stay."""
-    if len(word) > _WINDOW:
-        word = word[: _WINDOW // 2] + word[-_WINDOW // 2:]
-    return b" " + word + b" "
+def _pieces(word: bytes) -> list[bytes]:
+    """A long word with its edges, from end to end in pieces that share half their bytes."""
+    framed, size = b" " + word + b" ", _WINDOW + 2
+    return [framed[i: i + size] for i in (*range(0, len(framed) - size, size // 2), len(framed) - size)]
 
 
-def _stems(word: bytes) -> list[bytes]:
-    framed = _framed(word)
-    return [framed[:n] for n in _STEM if n <= len(framed)]
+def _framed(window: bytes) -> bytes:
+    """A word with its edges; pieces of a long word have theirs."""
+    return window if len(window) > _WINDOW else b" " + window + b" "
+
+
+def _stems(window: bytes) -> list[bytes]:
+    framed = _framed(window)
+    stems = [framed[:n] for n in _STEM if n <= len(framed)]
+    if len(window) > _WINDOW:
+        # Scripts without spaces: a word can start at any character.
+        stems += [framed[m.start(): m.start() + n] for m in _WIDE.finditer(framed) for n in (6, 9)
+                  if m.start() + n <= len(framed)]
+    return stems
 
 
 def _trained(samples: list[bytes], size: int, segment: int) -> bytes:
@@ -127,11 +142,17 @@ def fit(texts: Sequence[str | None], labels: Sequence[int], toxic_share: float |
     in_plain = Counter(stem for text, label in zip(texts, labels) if not label
                        for stem in stems(text) & in_toxic.keys())
     marks = {s for s, n in in_toxic.items() if n / n_toxic > 20 * (in_plain[s] + 0.5) / n_plain}
+    bare = [mark.strip() for mark in marks]
+
+    def marked(window: bytes) -> bool:
+        return (any(s in marks for s in _stems(window))
+                or len(window) > _WINDOW and any(mark in window for mark in bare))
+
     plain, toxic = [], []
     for text, label in zip(texts, labels):
         words = window_texts(text)
         if label:
-            toxic += [_framed(w) for w in words if any(s in marks for s in _stems(w))]
+            toxic += [_framed(w) for w in words if marked(w)]
         else:
             joined = b" ".join(words)
             plain += [joined[i: i + 1024] for i in range(0, len(joined), 1024)]
@@ -148,7 +169,7 @@ def fit(texts: Sequence[str | None], labels: Sequence[int], toxic_share: float |
         distance = Distance(*sides(hard))
         found = Counter(word for text, label in zip(texts, labels) if not label
                         for word in set(window_texts(text))
-                        if distance[word] >= 3 and not any(s in marks for s in _stems(word)))
+                        if distance[word] >= 3 and not marked(word))
         hard += [_framed(w) for w, _ in found.most_common(2000)]
     ordinary_side, toxic_side = sides(hard)
     distance = Distance(ordinary_side, toxic_side)

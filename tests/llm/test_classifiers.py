@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import pytest
@@ -35,6 +36,13 @@ def shout(text, rng):
     text[at: at + 20] = [w.upper() + "!!" for w in text[at: at + 20]]
 
 
+def accuracy(model, texts, labels):
+    """Share of texts that the model puts on the right side."""
+    distance = toxicity.distance_for(model)
+    odds = [sum(w * x for w, x in zip(model.weights, distance.evidence(text))) for text in texts]
+    return sum((1 / (1 + math.exp(-o)) >= 0.3) == (label == 1) for o, label in zip(odds, labels)) / len(labels)
+
+
 def test_toxicity_of_unseen_documents(spark):
     texts, labels = made_up(600, insult, 1)
     model = toxicity.fit(texts[:400], labels[:400])
@@ -43,6 +51,22 @@ def test_toxicity_of_unseen_documents(spark):
     assert sum((r.score >= 0.3) == (r.label == 1) for r in got) >= 0.95 * len(got)
 
 
+def test_toxicity_inside_long_runs():
+    # Invented insults within invented sentences: without spaces, and joined by other signs than spaces.
+    rng = random.Random(4)
+    signs = [chr(0x4E00 + 7 * i) for i in range(600)]
+    insults = ["".join(rng.choices(signs, k=5)) for _ in range(4)]
+    texts = ["".join(rng.choices(signs, k=rng.randint(60, 200))) for _ in range(600)]
+    labels = [int(i % 3 == 0) for i in range(600)]
+    texts = [t[:30] + rng.choice(insults) + t[30:] if label else t for t, label in zip(texts, labels)]
+    assert accuracy(toxicity.fit(texts[:400], labels[:400]), texts[400:], labels[400:]) >= 0.95
+
+    texts, labels = made_up(600, insult, 1)
+    model = toxicity.fit(texts[:400], labels[:400])
+    for sign in "\u00a0", "\u3000", "/", "-":
+        assert accuracy(model, [t.replace(" ", sign) for t in texts[400:]], labels[400:]) >= 0.9, sign
+
+
 def test_quality_of_unseen_documents(spark):
     texts, labels = made_up(600, shout, 2)
     good = [1 - label for label in labels]
