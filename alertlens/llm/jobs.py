@@ -56,9 +56,10 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents in eight shards of near equal bytes."""
-    rows = sharding.shard_documents(read_table(spark, tables_dir, "documents", ["doc_id", "text"]))
+def shard_documents(spark: SparkSession, tables_dir: str, map_folder: str | None = None) -> DataFrame:
+    """All documents in eight shards of near equal bytes, by the next version of the map in ``map_folder``."""
+    docs = read_table(spark, tables_dir, "documents", ["doc_id", "text"])
+    rows = sharding.shard_documents(docs, map_folder=map_folder)
     return rows.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                        F.col("row_in_shard").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
                        "virtual_slot", "map_version")

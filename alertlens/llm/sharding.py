@@ -6,6 +6,7 @@ import heapq
 from collections import defaultdict
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -36,13 +37,23 @@ def assign_slots(loads: list[Load], shards: int) -> dict[tuple[int, int], int]:
     return to
 
 
-def assign_whole_slots(loads: list[Load], shards: int, apart: set[int]) -> dict[tuple[int, int], int]:
-    """A first map that keeps the cells of a slot together, but for the slots in ``apart``."""
+def assign_whole_slots(loads: list[Load], shards: int, apart: set[int],
+                       current: dict[tuple[int, int], int] | None = None) -> dict[tuple[int, int], int]:
+    """A map that keeps the cells of a slot together, but for the slots in ``apart``.
+
+    It is a first map, or an edit of the ``current`` one that moves only what the balance needs.
+    """
     units: dict[tuple[int, int], list[Load]] = defaultdict(list)
     for load in loads:
         units[load.virtual_slot, load.cell if load.virtual_slot in apart else 0].append(load)
-    to = assign_slots([Load(*unit, sum(x.bytes for x in held), sum(x.n_rows for x in held))
-                       for unit, held in units.items()], shards)
+    sums = [Load(*unit, sum(x.bytes for x in held), sum(x.n_rows for x in held)) for unit, held in units.items()]
+    if current:
+        # Cells that come together again go where the heaviest known one is.
+        known = {unit: current[x.virtual_slot, x.cell] for unit, held in units.items()
+                 for x in sorted(held, key=lambda x: x.bytes) if (x.virtual_slot, x.cell) in current}
+        to = rebalance_slots(known, sums, shards)
+    else:
+        to = assign_slots(sums, shards)
     return {(x.virtual_slot, x.cell): to[unit] for unit, held in units.items() for x in held}
 
 
@@ -100,6 +111,17 @@ def read_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.schema(MAP_SCHEMA).parquet(f"{folder}/version={version}")
 
 
+def newest_version(spark: SparkSession, folder: str) -> int:
+    """The highest version of the map in ``folder``, 0 without any."""
+    try:
+        found = spark.read.schema(f"{MAP_SCHEMA}, version int").parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+    return found.agg(F.max("version")).first()[0] or 0
+
+
 def shard_documents(docs: DataFrame, shards: int = 8, slots: int = 4096, cells: int = 64,
                     map_folder: str | None = None, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """Put every document into a shard so that the shards hold near equal bytes.
@@ -107,8 +129,10 @@ def shard_documents(docs: DataFrame, shards: int = 8, slots: int = 4096, cells:
     A document's virtual slot is a hash of its text, so equal texts share a shard.  A slot with many
     times the usual number of rows is cut into ``cells`` by a hash of the id, so that several tasks
     number its rows; the cells stay in one shard unless the slot alone outweighs a shard's fair share.
-    Bytes are summed per cell, the cells are assigned to shards, and the map is written as version 1
-    to ``map_folder`` (a new folder under the shared root by default) and read back to place the rows.
+    Bytes are summed per cell and the cells are assigned to shards.  If ``map_folder`` holds a map, made with
+    the same ``slots`` and ``cells``, its newest version is edited for the new bytes and shards, so that few
+    slots move.  The map is written there as the next version (by default as version 1 to a new folder
+    under the shared root) and read back to place the rows.
 
     Returns ``doc_id, size, text_crc32, shard, row_in_shard, virtual_slot, map_version``; the rows of
     a shard are numbered from 0 without gaps.  Size is the text's UTF-8 bytes plus 1.  Null and empty texts weigh
@@ -136,10 +160,13 @@ def shard_documents(docs: DataFrame, shards: int = 8, slots: int = 4096, cells:
     loads = [Load(*r) for r in rows.groupBy("virtual_slot", "cell")
              .agg(F.sum("size"), F.count(F.lit(1))).collect()]
     folder = map_folder or run_folder(spark, "slot-map")
-    write_map(spark, folder, 1, loads, assign_whole_slots(loads, shards, apart))
+    last = newest_version(spark, folder) if map_folder else 0
+    current = {(r.virtual_slot, r.cell): r.shard for r in read_map(spark, folder, last).collect()} if last else None
+    version = last + 1
+    write_map(spark, folder, version, loads, assign_whole_slots(loads, shards, apart, current))
     in_cell = Window.partitionBy("virtual_slot", "cell").orderBy("text_hash", "doc_id", "size")
     return (rows.withColumn("row", F.row_number().over(in_cell) - 1)
-            .join(F.broadcast(read_map(spark, folder, 1).drop("bytes", "n_rows")), ["virtual_slot", "cell"])
+            .join(F.broadcast(read_map(spark, folder, version).drop("bytes", "n_rows")), ["virtual_slot", "cell"])
             .select("doc_id", "size", "text_crc32", "shard",
                     (F.col("first_row") + F.col("row")).cast("bigint").alias("row_in_shard"),
-                    "virtual_slot", F.lit(1).alias("map_version")))
+                    "virtual_slot", F.lit(version).alias("map_version")))

@@ -58,6 +58,21 @@ def test_growing_moves_cells_only_into_the_new_shard():
     assert rebalance_slots(grown, loads, 9) == grown
 
 
+def test_a_rerun_edits_the_stored_map(spark, tmp_path):
+    docs = spark.range(6000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    folder = str(tmp_path / "map")
+    runs = [shard_documents(docs.where("doc_id < 5000"), 8, map_folder=folder).collect(),
+            shard_documents(docs, 8, map_folder=folder).collect(),
+            shard_documents(docs, 9, map_folder=folder).collect()]
+    assert [{r.map_version for r in run} for run in runs] == [{1}, {2}, {3}]
+    at = [{r.doc_id: r.shard for r in run} for run in runs]
+    assert sum(at[0][i] != at[1][i] for i in at[0]) < 0.1 * len(at[0])
+    moved = [i for i in at[1] if at[1][i] != at[2][i]]
+    assert len(moved) < 0.13 * len(at[1]) and {at[2][i] for i in moved} == {8}
+    held = Counter(at[2].values())
+    assert len(held) == 9 and max(held.values()) < 1.1 * min(held.values())
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = shard_documents(odd_docs).collect()
     assert Counter(r.doc_id for r in got) == Counter(r.doc_id for r in odd_docs.collect())
