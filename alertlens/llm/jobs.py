@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from alertlens.llm import (
     bpe,
+    decontamination,
     fingerprints,
     licenses,
     mixing,
@@ -115,6 +116,15 @@ def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicates(docs).select("doc_id", "class_id", "n_links", "n_copies")
 
 
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of all documents that also stand in benchmark items, ten in a row, and the items concerned."""
+    found = decontamination.find_contamination(read_table(spark, tables_dir, "documents", ["doc_id", "text"]),
+                                               read_table(spark, tables_dir, "benchmark", ["item_id", "text"]))
+    return found.select("doc_id", "n_words", "n_hit", "n_items",
+                        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others."""
     vectors = vector_search.quantised(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"]))
