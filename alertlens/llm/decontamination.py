@@ -25,32 +25,29 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), _BETWEEN), "")
 
 
-def _plain(words: Column) -> Column:
-    """Words with one space between them, A-Z in lower case."""
-    return F.translate(F.array_join(words, " "), _UPPER, _UPPER.lower())
+def _plain(text: Column) -> Column:
+    """A text with A-Z in lower case."""
+    return F.translate(text, _UPPER, _UPPER.lower())
 
 
 def _tokens(rows: DataFrame, sizes: list[int]) -> DataFrame:
     """``rows`` with ``at`` and ``token``: a hash of the shingle that starts at each word, for each of ``sizes``.
 
-    Hashes ignore the case of every letter, which can only add candidates.  Shingles cut off by the end
-    of ``words`` are hashed too, for the same reason.
+    Shingles cut off by the end of ``words`` are hashed too, which can only add candidates.
     """
-    hashed = rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
     # The outer form keeps Spark from splitting each text again to test for empty arrays.
-    placed = hashed.select("*", F.posexplode_outer("hashes").alias("at", "first")).where("at is not null")
-    shingles = [F.xxhash64("first", *[F.get("hashes", F.col("at") + i) for i in range(1, size)]) for size in sizes]
-    if len(shingles) == 1:
-        return placed.withColumn("token", shingles[0]).drop("hashes", "first")
-    return placed.withColumn("token", F.explode_outer(F.array(*shingles))).drop("hashes", "first")
+    placed = rows.select("*", F.posexplode_outer("words").alias("at", "first")).where("at is not null")
+    shingles = [F.xxhash64("first", *[F.get("words", F.col("at") + i) for i in range(1, size)]) for size in sizes]
+    token = shingles[0] if len(shingles) == 1 else F.explode_outer(F.array(*shingles))
+    return placed.withColumn("token", token).drop("first")
 
 
 def item_windows(items: DataFrame, window: int, text: str = "text", item_id: str = "item_id") -> DataFrame:
     """``item_id, window, length``: every run of ``window`` words of each item, or all words of a shorter one."""
-    words = items.select(items[item_id].alias("item_id"), words_of(items[text]).alias("words")).where(F.size("words") > 0)
+    words = items.select(items[item_id].alias("item_id"), words_of(_plain(items[text])).alias("words")).where(F.size("words") > 0)
     start = F.explode(F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1))))
     return (words.withColumn("start", start)
-            .select("item_id", _plain(F.slice("words", F.col("start"), F.lit(window))).alias("window"),
+            .select("item_id", F.array_join(F.slice("words", F.col("start"), F.lit(window)), " ").alias("window"),
                     F.least(F.size("words"), F.lit(window)).alias("length")).distinct())
 
 
@@ -68,7 +65,7 @@ def find_windows(texts: DataFrame, windows: DataFrame, shingle: int = 3) -> Data
     size = F.least("length", F.lit(shingle))
     spelt = _tokens(windows.withColumn("words", F.split("window", " ")), sizes)
     # A shingle of the window's own size lies wholly inside it.
-    sized = F.xxhash64(*[F.when(size > i, F.xxhash64(F.lower(F.get("words", F.col("at") + i)))) for i in range(shingle)])
+    sized = F.xxhash64(*[F.when(size > i, F.get("words", F.col("at") + i)) for i in range(shingle)])
     inside = stored(spelt.where((F.col("at") + size <= F.col("length")) & (F.col("token") == sized))
                     .select("window", "length", "at", "token").distinct(), "window-shingles")
 
@@ -89,7 +86,7 @@ def find_windows(texts: DataFrame, windows: DataFrame, shingle: int = 3) -> Data
         F.slice("words", F.col("at") - before + 1, before + longest).alias("around"))
     first = F.col("before") - F.col("offset")
     found = places.join(rarest, (places["token"] == rarest["token"]) & (first >= 0) & (
-        _plain(F.slice("around", F.greatest(first, F.lit(0)) + 1, F.col("length"))) == F.col("window")))
+        F.array_join(F.slice("around", F.greatest(first, F.lit(0)) + 1, F.col("length")), " ") == F.col("window")))
     return found.select(*names, (F.col("at") - F.col("offset")).alias("start"), "length", "window")
 
 
@@ -106,8 +103,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, shin
     not read.
     """
     key = ["doc_id", "text_hash"]
-    rows = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_hash"),
-                       words_of(docs[text]).alias("words"))
+    named = docs.select(docs[doc_id].alias("doc_id"), F.xxhash64(docs[text]).alias("text_hash"), docs[text].alias("text"))
+    rows = named.select(*key, words_of(_plain(F.col("text"))).alias("words"))
     known = stored(item_windows(items, window, item_text, item_id), "item-windows")
     found = stored(find_windows(rows, known.select("window", "length").distinct(), shingle), "found-windows")
 
@@ -118,11 +115,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, shin
            .withColumn("new", F.greatest(F.lit(0), F.col("end") - F.greatest(
                "start", F.coalesce(F.max("end").over(so_far), F.lit(0)))))
            .groupBy(*key).agg(F.sum("new").alias("n_hit")))
-    named = (found.select(*key, "window").distinct().join(known.select("window", "item_id"), "window")
-             .groupBy(*key).agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
+    held = (found.select(*key, "window").distinct().join(known.select("window", "item_id"), "window")
+            .groupBy(*key).agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")))
 
-    counted = rows.select(*key, F.size("words").cast("bigint").alias("n_words"))
-    of = hit.join(named, (hit["doc_id"].eqNullSafe(named["doc_id"])) & (hit["text_hash"] == named["text_hash"])).select(
+    counted = named.select(*key, F.size(words_of(F.col("text"))).cast("bigint").alias("n_words"))
+    of = hit.join(held, (hit["doc_id"].eqNullSafe(held["doc_id"])) & (hit["text_hash"] == held["text_hash"])).select(
         hit["doc_id"].alias("of_id"), hit["text_hash"].alias("of_hash"), "n_hit", "item_ids")
     return (counted.join(of, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),
