@@ -18,8 +18,10 @@ from alertlens.llm import (
     licenses,
     mixing,
     near_duplicates,
+    periodic_runs,
     quality,
     sharding,
+    spelling_variants,
     token_files,
     toxicity,
     vector_search,
@@ -125,6 +127,25 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
                         (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def group_spelling_variants(docs: DataFrame) -> DataFrame:
+    """Words of at least 5 letters and 3 occurrences in ``docs``, with the form that each is a variant of."""
+    return spelling_variants.spelling_variants(spelling_variants.count_words(docs))
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.find_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"), (-F.col("longest.shorter")).alias("period"),
+        F.floor(-1000 * F.col("longest.length") / F.col("longest.shorter")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 highest inner products of every twentieth vector with all others."""
     vectors = vector_search.quantised(read_table(spark, tables_dir, "embeddings", ["vec_id", "embedding"]))
