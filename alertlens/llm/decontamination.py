@@ -10,6 +10,8 @@ filtered by the join before anything is shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,13 @@ def _tokens(rows: DataFrame, sizes: list[int]) -> DataFrame:
     return placed.withColumn("token", token).drop("first")
 
 
+def _parts(rows: DataFrame, column: str, part_bytes: int = 32 << 20) -> list[DataFrame]:
+    """``rows`` dealt by a hash of ``column`` into parts small enough to be sent to every task."""
+    size = rows.agg(F.sum(F.octet_length(F.col(column).cast("string")) + 64)).first()[0] or 0
+    parts = max(1, -(-size // part_bytes))
+    return [F.broadcast(rows.where(F.pmod(F.xxhash64(column), F.lit(parts)) == part)) for part in range(parts)]
+
+
 def item_windows(items: DataFrame, window: int, text: str = "text", item_id: str = "item_id") -> DataFrame:
     """``item_id, window, length``: every run of ``window`` words of each item, or all words of a shorter one."""
     words = items.select(items[item_id].alias("item_id"), words_of(_plain(items[text])).alias("words")).where(F.size("words") > 0)
@@ -55,8 +64,7 @@ def find_windows(texts: DataFrame, windows: DataFrame, shingle: int = 3) -> Data
     """Every place where one of ``windows`` (``window``, ``length``) stands in a text.
 
     ``texts`` has ``words`` besides columns that name a text; these come back with ``start``, ``length``
-    and ``window``.  The join is on hashes alone.  Spark broadcasts the windows while they are small enough
-    for its threshold; beyond it the positions are sorted, each with the words around it.
+    and ``window``.  Tasks read the texts once for each 32 MB of windows, so no text is ever shuffled.
     """
     names = [c for c in texts.columns if c != "words"]
     sizes = [r.size for r in windows.select(F.least("length", F.lit(shingle)).alias("size")).distinct().collect()]
@@ -69,9 +77,10 @@ def find_windows(texts: DataFrame, windows: DataFrame, shingle: int = 3) -> Data
     inside = stored(spelt.where((F.col("at") + size <= F.col("length")) & (F.col("token") == sized))
                     .select("window", "length", "at", "token").distinct(), "window-shingles")
 
-    counts = (_tokens(texts.select("words"), sizes).select("token")
-              .join(inside.select("token").distinct(), "token", "left_semi")
-              .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
+    tokens = _tokens(texts.select("words"), sizes).select("token")
+    known = stored(inside.select("token").distinct(), "window-tokens")
+    counts = reduce(DataFrame.unionByName, [tokens.join(part, "token") for part in _parts(known, "token")])
+    counts = counts.groupBy("token").agg(F.count(F.lit(1)).alias("n"))
     # A shingle that no text holds rules its windows out.
     rarest = stored(inside.join(counts, "token", "left").groupBy("window", "length")
                     .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "token", "at")).alias("key"))
@@ -79,15 +88,11 @@ def find_windows(texts: DataFrame, windows: DataFrame, shingle: int = 3) -> Data
                     .select("window", "length", F.col("key.token").alias("token"), F.col("key.at").alias("offset")),
                     "window-keys")
 
-    longest = F.lit(windows.agg(F.max("length")).first()[0])
-    before = F.least(F.col("at"), longest - 1)
-    places = _tokens(texts, sizes).select(
-        *names, "at", "token", before.alias("before"),
-        F.slice("words", F.col("at") - before + 1, before + longest).alias("around"))
-    first = F.col("before") - F.col("offset")
-    found = places.join(rarest, (places["token"] == rarest["token"]) & (first >= 0) & (
-        F.array_join(F.slice("around", F.greatest(first, F.lit(0)) + 1, F.col("length")), " ") == F.col("window")))
-    return found.select(*names, (F.col("at") - F.col("offset")).alias("start"), "length", "window")
+    places = _tokens(texts, sizes)
+    first = F.col("at") - F.col("offset")
+    same = F.array_join(F.slice("words", F.greatest(first, F.lit(0)) + 1, F.col("length")), " ") == F.col("window")
+    found = [places.join(part, (places["token"] == part["token"]) & (first >= 0) & same) for part in _parts(rarest, "window")]
+    return reduce(DataFrame.unionByName, found).select(*names, first.alias("start"), "length", "window")
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, shingle: int = 3, text: str = "text",
