@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,20 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield batch.slice(start, rows)
 
 
+_kept: dict[Hashable, Any] = {}
+
+
+def kept_in_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` gives, kept over the tasks of a Python worker until another key is asked for.
+
+    Workers outlive the stages of a job, so only one stage's tables are held at a time.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared root and read it back.
 

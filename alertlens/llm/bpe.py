@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models
 
-from alertlens.llm.batches import slices
+from alertlens.llm.batches import kept_in_worker, slices
 
 # Characters that normalising leaves whole and that every Unicode version classes alike.
 _PLAIN = re.compile(r"[!-~¡-į]*")
@@ -37,12 +37,12 @@ def _byte_letters() -> str:
 class FragmentEncoder(dict):
     """Encodes texts with a word-level BPE tokenizer file, fragment by fragment.
 
-    The mapping itself holds the ids of text chunks between white space, as
+    The mapping itself holds the ids of text chunks between white space and of the words in them, as
     little-endian unsigned 32-bit integers; it is emptied when ``max_chunks``
     are held.  Results equal ``Tokenizer.encode(text, add_special_tokens=False)``.
     """
 
-    def __init__(self, tokenizer_json: str, max_chunks: int = 400_000):
+    def __init__(self, tokenizer_json: str, max_chunks: int = 800_000):
         super().__init__()
         spec = json.loads(tokenizer_json)
         model, suffix = spec["model"], spec["model"].get("end_of_word_suffix")
@@ -69,27 +69,29 @@ class FragmentEncoder(dict):
         if any((b, sep) in together or (sep, b) in together for b in range(256) for sep in b" \n"):
             raise ValueError("white space must not occur inside tokens")
         self.max_chunks = max_chunks
-        self.fragments: dict[tuple[bytes, bool], bytes] = {}
 
     def _fragment(self, data: bytes, last: bool) -> bytes:
-        ids = self.fragments.get((data, last))
-        if ids is None:
-            found = (self.last if last else self.inner).tokenize("".join([self.letters[b] for b in data]))
-            ids = struct.pack(f"<{len(found)}I", *[t.id for t in found])
-            self.fragments[data, last] = ids
-        return ids
+        found = (self.last if last else self.inner).tokenize("".join([self.letters[b] for b in data]))
+        return struct.pack(f"<{len(found)}I", *[t.id for t in found])
+
+    def _word(self, word: str) -> bytes:
+        """Ids of one word, encoded in the fragments between its certain cuts."""
+        data = word.encode()
+        if self.cuts.isdisjoint(zip(data, data[1:])):
+            return self._fragment(data, True)
+        start, parts = 0, []
+        for i, pair in enumerate(zip(data, data[1:]), 1):
+            if pair in self.cuts:
+                parts.append(self._fragment(data[start:i], False))
+                start = i
+        return b"".join([*parts, self._fragment(data[start:], True)])
 
     def __missing__(self, chunk: str) -> bytes:
-        if _PLAIN.fullmatch(chunk):
-            parts = []
-            for word in self.words.findall(chunk.lower()):
-                data, start = word.encode(), 0
-                for i, pair in enumerate(zip(data, data[1:]), 1):
-                    if pair in self.cuts:
-                        parts.append(self._fragment(data[start:i], False))
-                        start = i
-                parts.append(self._fragment(data[start:], True))
-            ids = b"".join(parts)
+        if chunk.isascii() and chunk.isalpha() and chunk.islower():
+            ids = self._word(chunk)
+        elif _PLAIN.fullmatch(chunk):
+            words = self.words.findall(chunk.lower())
+            ids = self._word(chunk) if words == [chunk] else b"".join(map(self.__getitem__, words))
         else:
             ids = np.array(self.whole.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
         self[chunk] = ids
@@ -99,9 +101,8 @@ class FragmentEncoder(dict):
         """Ids of the whole text as little-endian unsigned 32-bit integers; a null text has none."""
         if not text:
             return b""
-        if len(self) > self.max_chunks or len(self.fragments) > self.max_chunks:
+        if len(self) > self.max_chunks:
             self.clear()
-            self.fragments.clear()
         found = self.specials.search(text)
         if found:
             return (self.encode(text[: found.start()]) + struct.pack("<I", self.special[found[0]])
@@ -124,16 +125,9 @@ class FragmentEncoder(dict):
         return " ".join(map(self.names.__getitem__, values))
 
 
-_encoders: dict[int, FragmentEncoder] = {}
-
-
 def encoder_for(tokenizer_json: str) -> FragmentEncoder:
-    """One encoder per tokenizer and Python worker, kept over tasks with the fragments it knows."""
-    key = hash(tokenizer_json)
-    if key not in _encoders:
-        _encoders.clear()
-        _encoders[key] = FragmentEncoder(tokenizer_json)
-    return _encoders[key]
+    """One encoder per tokenizer and Python worker, kept over tasks with the chunks it knows."""
+    return kept_in_worker(("encoder", hash(tokenizer_json)), lambda: FragmentEncoder(tokenizer_json))
 
 
 def read_tokenizer(path: str) -> str:

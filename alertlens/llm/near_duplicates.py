@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertlens.llm.batches import plain_words, slices, stored
+from alertlens.llm.batches import kept_in_worker, plain_words, slices, stored
 from alertlens.llm.components import components
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -131,7 +131,12 @@ def similarities(sets: Sequence[np.ndarray]) -> np.ndarray:
         held = np.zeros((len(sets), width), np.float32)
         held[owner[a:b], column[a:b] - start] = 1
         overlap += held @ held.T
-    return overlap / np.maximum(1, sizes[:, None] + sizes[None, :] - overlap)
+        del held
+    # In place, as these matrices are most of what a task holds.
+    union = np.add.outer(sizes.astype(np.float32), sizes.astype(np.float32))
+    union -= overlap
+    overlap /= np.maximum(union, 1, out=union)
+    return overlap
 
 
 def _compare(table: pa.Table, forest: Forest, depth: int, longer: int | None) -> dict[str, list]:
@@ -140,7 +145,8 @@ def _compare(table: pa.Table, forest: Forest, depth: int, longer: int | None) ->
     tree, copies = table.column("tree")[0].as_py(), table.column("copies").to_numpy()
     sign = np.stack(table.column("signature").to_numpy(zero_copy_only=False)).reshape(len(keys), forest.trees, -1)
     likeness = similarities([ngram_set(w, forest.ngram) for w in table.column("words").to_pylist()])
-    linked = (likeness >= forest.threshold) & ~np.eye(len(keys), dtype=bool)
+    linked = likeness >= np.float32(forest.threshold)
+    np.fill_diagonal(linked, False)
     if table.column("cross")[0].as_py():
         linked &= parts[:, None] != parts[None, :]
     near = linked.copy()
@@ -160,12 +166,13 @@ def _compare(table: pa.Table, forest: Forest, depth: int, longer: int | None) ->
             linked &= ~met(t, longer)
     group = np.arange(len(keys))
     while near.any():
-        least = np.minimum(group, np.where(near, group[None, :], len(keys)).min(axis=1))
+        least = np.array([min(own, group[row].min(initial=own)) for own, row in zip(group, near)])
         if (least == group).all():
             break
         group = least
     rows = np.flatnonzero(near.any(axis=1))
-    expected = np.where(linked, 1 / forest.chance(np.clip(likeness, 0.5, 1).astype(float), depth), 0).sum(axis=1)
+    expected = np.array([(1 / forest.chance(np.clip(like[row], 0.5, 1).astype(float), depth)).sum()
+                         for like, row in zip(likeness, linked)])
     return {"text_key": [keys[i] for i in rows], "near_key": [keys[group[i]] for i in rows],
             "links": (linked @ copies)[rows].tolist(), "found": linked.sum(axis=1)[rows].tolist(),
             "expected": expected[rows].tolist()}
@@ -233,6 +240,7 @@ def near_duplicates(docs: DataFrame, forest: Forest = Forest(), text: str = "tex
     hashed = rows.withColumn("text_hash", F.xxhash64("text"))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_in_worker("near-duplicates", dict)
         for batch in slices(batches, max_bytes=1 << 20):
             words = [b" ".join(plain_words(t)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from alertlens.llm.batches import slices
+from alertlens.llm.batches import kept_in_worker, slices
 
 PASSAGE = 512
 _BUCKETS = 256
@@ -178,6 +178,7 @@ def score_quality(docs: DataFrame, model: AttentionModel, text: str = "text") ->
     columns = [c for c in docs.columns if c != "score"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept_in_worker("quality", dict)
         model = AttentionModel(shared.value)
         for part in slices(batches, text):
             scores = model.score(part.column(text).to_pylist())

@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from alertlens.llm.batches import slices
+from alertlens.llm.batches import kept_in_worker, slices
 
 # Bytes that no UTF-8 text holds.  Both dictionaries end with them and they follow each window, since
 # the compressor looks for no match in the last bytes of its input.
@@ -179,15 +179,9 @@ def fit(texts: Sequence[str | None], labels: Sequence[int], toxic_share: float |
     return Model(ordinary_side, toxic_side, tuple(_logistic(x, y, importance)))
 
 
-_distances: dict[Model, Distance] = {}
-
-
 def distance_for(model: Model) -> Distance:
     """One table of distances per model and Python worker, kept over tasks with the words it knows."""
-    if model not in _distances:
-        _distances.clear()
-        _distances[model] = Distance(model.ordinary, model.toxic)
-    return _distances[model]
+    return kept_in_worker(("distances", model), lambda: Distance(model.ordinary, model.toxic))
 
 
 def score_toxicity(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
