@@ -99,8 +99,8 @@ def clean_identifier(c: Column) -> Column:
 
 
 def header_identifier(c: Column) -> Column:
-    """Transliterate, then clean, a raw header cell."""
-    return clean_identifier(transliterate_ascii(c))
+    """Trim, transliterate, then clean, a raw header cell."""
+    return clean_identifier(transliterate_ascii(F.btrim(c, F.lit(WHITESPACE))))
 
 
 def fold_text(c: Column) -> Column:

@@ -18,7 +18,7 @@ from alertlens.functions.text import clean_cell
 from alertlens.operators import cells, headers, places, search, snapshots, summaries
 from alertlens.operators import types as column_types
 from alertlens.plans import alerts as alert_plans
-from alertlens.plans import layers, monitoring, quality, version_table
+from alertlens.plans import history, layers, monitoring, quality, version_table
 from alertlens.plans import reports as report_plans
 from alertlens.session import run_folder
 from alertlens.sources import sinks
@@ -183,6 +183,31 @@ def monthly_district_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.monthly_district_trend(_current(_tables(spark, tables_dir)))
 
 
+def displacement_surges(spark: SparkSession, tables_dir: str, weeks: int = 8, factor: float = 2) -> DataFrame:
+    """Weeks in which displacement in a district jumped above its recent level."""
+    return monitoring.displacement_surges(_current(_tables(spark, tables_dir)), weeks, factor)
+
+
+def displacement_pressure(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    """Districts ranked by displaced persons per 1,000 inhabitants over a date range."""
+    t = _tables(spark, tables_dir)
+    return report_plans.displacement_pressure(_current(t, keep=("effectifs_individus",)),
+                                              t.boundaries(["code", "layer", "pop_2017"]), start, end)
+
+
+def alert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date, place and household count of each alert over all uploads of its feed."""
+    t = _tables(spark, tables_dir)
+    return history.alert_history(t.alert_rows(list(alert_plans.RAW_COLUMNS)), t.workbook_files(), t.place_aliases())
+
+
+def report_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """District totals as the report stood at the end of every month."""
+    t = _tables(spark, tables_dir)
+    return history.report_vintages(t.alert_rows(list(alert_plans.RAW_COLUMNS)), t.workbook_files(),
+                                   t.place_aliases(), t.gazetteer())
+
+
 def household_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of households per district."""
     return monitoring.household_quantiles(_current(_tables(spark, tables_dir)))

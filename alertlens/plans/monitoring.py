@@ -249,3 +249,17 @@ def header_inventory(headers: DataFrame, files: DataFrame) -> DataFrame:
         F.min("modified_at").alias("first_seen"),
         F.max("modified_at").alias("last_seen"),
     )
+
+
+def displacement_surges(alerts: DataFrame, weeks: int = 8, factor: float = 2) -> DataFrame:
+    """Weeks in which a district's displaced households exceed ``factor`` times their recent level.
+
+    The level is the mean of the ``weeks`` calendar weeks before; weeks without alerts count as 0, also
+    before the district's first alert.  Weeks start on Monday.  The window runs over weekly totals.
+    """
+    monday = F.date_trunc("week", F.col("event_date")).cast("date")
+    weekly = summarize(alerts.where(F.col("event_date").isNotNull()).withColumn("week", monday), ["adm2_code", "week"])
+    before = (Window.partitionBy("adm2_code").orderBy(F.datediff("week", F.lit("1970-01-05").cast("date")))
+              .rangeBetween(-7 * weeks, -1))
+    return (weekly.withColumn("baseline", F.coalesce(F.sum("total_households").over(before), F.lit(0.0)) / weeks)
+            .where(F.col("total_households") > factor * F.col("baseline")))

@@ -314,7 +314,7 @@ _HEAD_FROM = "éèêëàâäîïôöùûüçÉÈÊËÀÂÄÎÏÔÖÙÛÜÇ"
 _HEAD_TO = "eeeeaaaiioouuucEEEEAAAIIOOUUUC"
 _HEADER_NAME = (
     "trim(regexp_replace(regexp_replace(regexp_replace(regexp_replace(translate("
-    "regexp_replace(replace(replace(translate(raw_header, '" + _HEAD_FROM + "', '" + _HEAD_TO + "'),"
+    "regexp_replace(replace(replace(translate(trim(raw_header, e' \\t\\n\\r\\f\\v'), '" + _HEAD_FROM + "', '" + _HEAD_TO + "'),"
     " 'œ', 'oe'), 'Œ', 'OE'), '[^\\x00-\\x7F]', '', 'g'), '() ', '___'),"
     " '__', '_', 'g'), '[0-9=:/.,?'']', '', 'g'), '_$', ''),"
     " '[ \\t\\n\\r\\f\\v]+', ' ', 'g'), ' ')"
@@ -472,6 +472,70 @@ SELECT adm2_code, shock, coalesce(sum(households), 0) AS total_households, count
 FROM t WHERE event_date >= DATE '2018-01-01' AND event_date <= current_date
 GROUP BY 1, 2"""
 
+DISPLACEMENT_SURGES = f"""WITH {_CLEAN_CTES}, weekly AS (
+  SELECT adm2_code, CAST(date_trunc('week', event_date) AS DATE) AS week,
+         coalesce(sum(households), 0) AS total_households, count(*) AS alert_count
+  FROM current WHERE event_date IS NOT NULL GROUP BY 1, 2),
+levels AS (
+  SELECT w.*, coalesce((SELECT sum(b.total_households) FROM weekly b WHERE b.adm2_code = w.adm2_code
+                          AND b.week < w.week AND b.week >= w.week - 56), 0) / 8 AS baseline
+  FROM weekly w)
+SELECT * FROM levels WHERE total_households > 2 * baseline"""
+
+DISPLACEMENT_PRESSURE = f"""WITH {_CLEAN_CTES}, persons AS (
+  SELECT file_id, sheet_row, {_number(_cell('effectifs_individus'))} AS persons FROM alert_rows
+  GROUP BY ALL),
+totals AS (
+  SELECT adm2_code, coalesce(sum(persons), 0.0) AS persons,
+         count(*) FILTER (WHERE persons IS NULL) AS unknown
+  FROM in_range JOIN persons USING (file_id, sheet_row) GROUP BY adm2_code),
+rates AS (
+  SELECT t.*, b.pop_2017 AS population,
+         CASE WHEN b.pop_2017 > 0 THEN 1000 * t.persons / b.pop_2017 END AS per_1000
+  FROM totals t LEFT JOIN boundaries b ON b.layer = 'adm2' AND b.code = t.adm2_code)
+SELECT *, CASE WHEN per_1000 IS NOT NULL THEN rank() OVER (ORDER BY per_1000 DESC NULLS LAST) END AS position
+FROM rates"""
+
+ALERT_HISTORY = f"""WITH {_CLEAN_CTES}, uploads AS (
+  SELECT feed, file_id, modified_at,
+         row_number() OVER (PARTITION BY feed ORDER BY modified_at, path, file_id) AS turn
+  FROM workbook_files),
+held AS (
+  SELECT DISTINCT u.feed, c.alert_ref, u.turn, u.file_id, u.modified_at, c.event_date, c.place, c.households
+  FROM canon c JOIN uploads u USING (file_id)
+  WHERE c.alert_ref IS NOT NULL AND NOT EXISTS (
+    FROM canon o WHERE o.file_id = c.file_id AND o.alert_ref = c.alert_ref AND o.sheet_row < c.sheet_row)),
+starts AS (
+  SELECT h.*, lead(turn) OVER (PARTITION BY feed, alert_ref ORDER BY turn) AS next_start
+  FROM held h WHERE NOT EXISTS (
+    FROM held p WHERE p.feed = h.feed AND p.alert_ref = h.alert_ref AND p.turn = h.turn - 1
+      AND p.event_date IS NOT DISTINCT FROM h.event_date AND p.place IS NOT DISTINCT FROM h.place
+      AND p.households IS NOT DISTINCT FROM h.households)),
+ends AS (
+  SELECT s.feed, s.alert_ref, s.turn, max(h.turn) AS last_turn
+  FROM starts s JOIN held h ON h.feed = s.feed AND h.alert_ref = s.alert_ref AND h.turn >= s.turn
+    AND (s.next_start IS NULL OR h.turn < s.next_start)
+  GROUP BY ALL)
+SELECT s.feed, s.alert_ref, s.file_id AS from_file_id, s.modified_at AS valid_from, n.modified_at AS valid_to,
+       s.event_date, s.place, s.households
+FROM starts s JOIN ends e USING (feed, alert_ref, turn)
+LEFT JOIN uploads n ON n.feed = s.feed AND n.turn = e.last_turn + 1"""
+
+REPORT_VINTAGES = f"""WITH {_CLEAN_CTES}, months AS (
+  SELECT CAST(unnest(range(date_trunc('month', min(modified_at)), max(modified_at) + INTERVAL 1 MONTH,
+                           INTERVAL 1 MONTH)) AS DATE) AS month FROM workbook_files),
+ends AS (SELECT last_day(month) AS as_of FROM months
+         WHERE month <= (SELECT CAST(max(modified_at) AS DATE) FROM workbook_files)),
+standing AS (
+  SELECT as_of, file_id FROM (
+    SELECT e.as_of, w.file_id, row_number() OVER (
+      PARTITION BY e.as_of, w.feed ORDER BY modified_at DESC, path DESC, file_id DESC) AS k
+    FROM ends e JOIN workbook_files w ON CAST(w.modified_at AS DATE) <= e.as_of) WHERE k = 1)
+SELECT s.as_of, c.adm2_code, coalesce(sum(c.households), 0) AS total_households, count(*) AS alert_count
+FROM clean c JOIN standing s USING (file_id)
+WHERE c.event_date BETWEEN DATE '2018-01-01' AND s.as_of GROUP BY 1, 2"""
+
+
 QUERIES = {
     "shock_report": SHOCK_REPORT,
     "household_quantiles": HOUSEHOLD_QUANTILES,
@@ -513,4 +577,8 @@ QUERIES = {
     "search_rows": SEARCH_ROWS,
     "alias_checks": ALIAS_CHECKS,
     "suggest_aliases": SUGGEST_ALIASES,
+    "displacement_surges": DISPLACEMENT_SURGES,
+    "displacement_pressure": DISPLACEMENT_PRESSURE,
+    "alert_history": ALERT_HISTORY,
+    "report_vintages": REPORT_VINTAGES,
 }

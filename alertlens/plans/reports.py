@@ -11,13 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlens.functions.dates import format_date_fr
+from alertlens.functions.numbers import parse_number
+from alertlens.functions.text import clean_cell
 from alertlens.operators.ordering import sort_report as _sort_report
 from alertlens.operators.places import distinct_districts, distinct_regions
-from alertlens.operators.summaries import date_bounds, summary_by_district, summary_by_region
+from alertlens.operators.summaries import date_bounds, in_date_range, summary_by_district, summary_by_region
 
 DISTRICT_REPORT_COLUMNS = ("adm1_name", "adm2_name", "total_households", "alert_count",
                            "adm1_code", "adm2_code")
@@ -181,3 +183,26 @@ def shock_report(alerts: DataFrame, start=None, end=None) -> DataFrame:
     return summarize(typed, ["adm2_code", "shock"], where=in_date_range("event_date", start, end)).select(
         "adm2_code", "shock", "total_households", "alert_count"
     )
+
+
+def displacement_pressure(alerts: DataFrame, boundaries: DataFrame, start=None, end=None,
+                          persons: str = "effectifs_individus") -> DataFrame:
+    """Districts ranked by displaced persons per 1,000 inhabitants over an inclusive date range.
+
+    ``alerts`` carry the raw ``persons`` cell; lines without a number there are counted as ``unknown``.
+    A district without a known population has no rate and no position.  Equal rates share a position and
+    the next ones are skipped.
+    """
+    counted = alerts.withColumn("_in", in_date_range("event_date", start, end)).withColumn(
+        "_persons", parse_number(clean_cell(F.col(persons))))
+    totals = counted.groupBy("adm2_code").agg(
+        F.count_if("_in").alias("lines"),
+        F.coalesce(F.sum(F.when(F.col("_in"), F.col("_persons"))), F.lit(0.0)).alias("persons"),
+        F.count_if(F.col("_in") & F.col("_persons").isNull()).alias("unknown")).where("lines > 0")
+    residents = boundaries.where(F.col("layer") == "adm2").select(
+        F.col("code").alias("adm2_code"), F.col("pop_2017").cast("bigint").alias("population"))
+    rate = F.when(F.col("population") > 0, 1000 * F.col("persons") / F.col("population"))
+    # One row per district, so a window without partitions is small.
+    position = F.when(F.col("per_1000").isNotNull(), F.rank().over(Window.orderBy(F.desc_nulls_last("per_1000"))))
+    return (totals.join(residents, "adm2_code", "left").withColumn("per_1000", rate).withColumn("position", position)
+            .select("adm2_code", "persons", "unknown", "population", "per_1000", "position"))

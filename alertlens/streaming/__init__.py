@@ -9,7 +9,9 @@ from alertlens.streaming.refresh import (
     start_ingest,
     start_workbook_ingest,
     store_district_report,
+    store_range_reports,
 )
 
 __all__ = ["SnapshotStore", "compact_store", "current_registry", "current_store_alerts", "run_ingest",
-           "start_ingest", "start_workbook_ingest", "store_district_report"]
+           "start_ingest", "start_workbook_ingest", "store_district_report",
+           "store_range_reports"]

@@ -211,3 +211,17 @@ def test_a_short_list_of_sort_flags_is_refused():
 
     with pytest.raises(ValueError):
         order_columns(["a", "b"], [True])
+
+
+def test_headers_are_trimmed_before_they_are_cleaned(spark):
+    raw = ["Date (évènement)\n", " Tel 1", "Tel 2 ", "\tŒuvre  partenaire", "...14", None]
+    rows = spark.createDataFrame([(1, i, r) for i, r in enumerate(raw, 1)], "file_id bigint, position int, raw_header string")
+    got = [r.clean_name for r in normalize_headers(rows).orderBy("position").collect()]
+    assert got == ["Date_evenement", "Tel", "Tel_2", "OEuvre_partenaire", "col_5", "col_6"]
+
+
+def test_distinct_regions_keep_each_spelling_once(spark):
+    from alertlens.operators.places import distinct_regions
+
+    got = sorted(tuple(r) for r in distinct_regions(gazetteer(spark)).collect())
+    assert got == [("Bosa", "QM03"), ("Damati", "QM01"), ("Lébo", "QM02"), ("Sarou", "QM10")]
