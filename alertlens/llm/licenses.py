@@ -7,6 +7,8 @@ edits allowed.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -35,6 +37,7 @@ NOTICES = (
     ("redistribution and use in source and binary forms", "bsd"),
 )
 
+_SPACE = re.compile(" ")
 _NUMBERS = regex.compile(r"[0-9]+")
 
 
@@ -66,6 +69,7 @@ class NoticeSearch:
     def search(self, text: str) -> list[Found]:
         """All notices in ``text``, plain words with one space between them, in order."""
         found = {}
+        spaces: list[int] = []
         for phrase, label, edits, seeds, pattern, numbers in self.notices:
             for seed, offset in seeds:
                 at = text.find(seed)
@@ -76,7 +80,8 @@ class NoticeSearch:
                     if match and (not numbers or _NUMBERS.findall(match[0]) == numbers):
                         # A match may take in a space at its edge as an edit; the words it covers count.
                         a, b = match.span()
-                        first = text.count(" ", 0, a + (text[a] == " "))
+                        spaces = spaces or [space.start() for space in _SPACE.finditer(text)]
+                        first = bisect_left(spaces, a + (text[a] == " "))
                         end = first + len(text[a:b].split())
                         key = (label, first, end)
                         found[key] = min(found.get(key, Found(first, end, sum(match.fuzzy_counts), phrase, label)),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from alertlens.llm.licenses import NOTICES, PHRASES, NoticeSearch, scan_licenses
 
@@ -61,6 +62,17 @@ def test_notices_with_a_version_allow_edits_but_in_its_numbers():
         assert {f.label for f in search.search(text)} == labels, text
 
 
+def test_long_texts_full_of_notices_take_linear_time():
+    search, text = NoticeSearch([*PHRASES, *NOTICES]), "cc by mit license " * 20_000
+    start = time.process_time()
+    short = search.search(text)
+    once = time.process_time() - start
+    assert len(short) == 40_000 and {f.first % 4 for f in short} == {0, 2}
+    start = time.process_time()
+    assert len(search.search(text * 4)) == 160_000
+    assert time.process_time() - start < 10 * once
+
+
 def test_odd_rows(odd_docs, no_docs):
     got = scan_licenses(odd_docs).collect()
     assert len(got) == odd_docs.count()
