@@ -37,15 +37,15 @@ def assign_slots(loads: list[Load], shards: int) -> dict[tuple[int, int], int]:
     return to
 
 
-def assign_whole_slots(loads: list[Load], shards: int, apart: set[int],
+def assign_whole_slots(loads: list[Load], shards: int,
                        current: dict[tuple[int, int], int] | None = None) -> dict[tuple[int, int], int]:
-    """A map that keeps the cells of a slot together, but for the slots in ``apart``.
+    """A map that keeps the cells of a slot together.
 
     It is a first map, or an edit of the ``current`` one that moves only what the balance needs.
     """
     units: dict[tuple[int, int], list[Load]] = defaultdict(list)
     for load in loads:
-        units[load.virtual_slot, load.cell if load.virtual_slot in apart else 0].append(load)
+        units[load.virtual_slot, 0].append(load)
     sums = [Load(*unit, sum(x.bytes for x in held), sum(x.n_rows for x in held)) for unit, held in units.items()]
     if current:
         # Cells that come together again go where the heaviest known one is.
@@ -128,7 +128,8 @@ def shard_documents(docs: DataFrame, shards: int = 8, slots: int = 4096, cells:
 
     A document's virtual slot is a hash of its text, so equal texts share a shard.  A slot with many
     times the usual number of rows is cut into ``cells`` by a hash of the id, so that several tasks
-    number its rows; the cells stay in one shard unless the slot alone outweighs a shard's fair share.
+    number its rows; the cells stay in one shard.  A text whose copies outweigh a shard's fair share thus fills
+    a shard beyond it, and the rest is balanced among the others.
     Bytes are summed per cell and the cells are assigned to shards.  If ``map_folder`` holds a map, made with
     the same ``slots`` and ``cells``, its newest version is edited for the new bytes and shards, so that few
     slots move.  The map is written there as the next version (by default as version 1 to a new folder
@@ -146,11 +147,9 @@ def shard_documents(docs: DataFrame, shards: int = 8, slots: int = 4096, cells:
     slot = F.pmod("text_hash", F.lit(slots)).cast("int")
 
     # At most one row per slot reaches the driver, then one per cell.
-    per_slot = (sized.groupBy(slot.alias("slot"))
-                .agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("n_rows")).collect())
-    all_bytes, all_rows = sum(r.bytes for r in per_slot), sum(r.n_rows for r in per_slot)
-    apart = {r.slot for r in per_slot if r.bytes > all_bytes / shards}
-    heavy = sorted(apart | {r.slot for r in per_slot if r.n_rows > 16 * max(1, all_rows / slots)})
+    per_slot = sized.groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("n_rows")).collect()
+    all_rows = sum(r.n_rows for r in per_slot)
+    heavy = sorted(r.slot for r in per_slot if r.n_rows > 16 * max(1, all_rows / slots))
 
     def cell() -> Column:
         own = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(cells)).cast("int")
@@ -163,7 +162,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, slots: int = 4096, cells:
     last = newest_version(spark, folder) if map_folder else 0
     current = {(r.virtual_slot, r.cell): r.shard for r in read_map(spark, folder, last).collect()} if last else None
     version = last + 1
-    write_map(spark, folder, version, loads, assign_whole_slots(loads, shards, apart, current))
+    write_map(spark, folder, version, loads, assign_whole_slots(loads, shards, current))
     in_cell = Window.partitionBy("virtual_slot", "cell").orderBy("text_hash", "doc_id", "size")
     return (rows.withColumn("row", F.row_number().over(in_cell) - 1)
             .join(F.broadcast(read_map(spark, folder, version).drop("bytes", "n_rows")), ["virtual_slot", "cell"])

@@ -9,8 +9,8 @@ from alertlens.llm.sharding import Load, assign_slots, read_map, rebalance_slots
 
 
 def test_bytes_are_near_equal_and_rows_gapless(spark, tmp_path):
-    # A third of all rows share one text, so their slot outweighs a shard and is cut by id.
-    docs = spark.createDataFrame([(i, "same " * 20 if i % 3 == 0 else f"row {i} " * (i % 40)) for i in range(6000)],
+    # A tenth of all rows share one text.
+    docs = spark.createDataFrame([(i, "same " * 20 if i % 10 == 0 else f"row {i} " * (i % 40)) for i in range(6000)],
                                  "doc_id bigint, text string")
     got = shard_documents(docs, map_folder=str(tmp_path)).collect()
     texts = {r.doc_id: r.text for r in docs.collect()}
@@ -34,6 +34,15 @@ def test_equal_texts_share_a_shard(spark):
     assert all(len(s) == 1 for s in shards.values())
 
 
+def test_a_text_heavier_than_a_shard_stays_whole(spark):
+    docs = spark.createDataFrame([(i, "same text" if i % 3 == 0 else f"row {i:05}") for i in range(6000)], "doc_id bigint, text string")
+    got = shard_documents(docs).collect()
+    common = {r.shard for r in got if r.text_crc32 == zlib.crc32(b"same text")}
+    held = Counter(r.shard for r in got)
+    assert len(common) == 1 and held.pop(common.pop()) == 2000
+    assert len(held) == 7 and max(held.values()) < 1.02 * min(held.values())
+
+
 def test_a_common_text_is_cut_into_cells_of_one_shard(spark):
     docs = spark.createDataFrame([(i, "common" if i % 20 == 0 else f"text {i}") for i in range(8000)],
                                  "doc_id bigint, text string")
