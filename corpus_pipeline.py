@@ -6,7 +6,9 @@ the folder of the stored tables.  All but the last return documents with their c
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlens.llm import bpe, jobs, mixing, near_duplicates
@@ -14,14 +16,20 @@ from alertlens.llm.batches import stored
 from alertlens.sources.tables import read_table
 
 
+def _scored(score: Callable[[DataFrame, str], DataFrame], docs: DataFrame, sf_dir: str, keep: Column) -> DataFrame:
+    """Documents that ``keep`` accepts by their ``score``, whatever their other columns are called."""
+    plain = docs.toDF(*[name if name in ("doc_id", "text") else f"column_{i}" for i, name in enumerate(docs.columns)])
+    return score(plain, sf_dir).where(keep).drop("score").toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not count as toxic."""
-    return jobs.with_toxicity(docs, sf_dir).where(F.col("score") < jobs.TOXIC_FROM).select(*docs.columns)
+    return _scored(jobs.with_toxicity, docs, sf_dir, F.col("score") < jobs.TOXIC_FROM)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of good quality."""
-    return jobs.with_quality(docs, sf_dir).where(F.col("score") >= jobs.GOOD_FROM).select(*docs.columns)
+    return _scored(jobs.with_quality, docs, sf_dir, F.col("score") >= jobs.GOOD_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,7 +39,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents mixed to the sources' weights, as often as the mix takes them."""
-    return mixing.take_mix(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    mixed = mixing.take_mix(docs)
+    if "n_chars" not in docs.columns:
+        return mixed
+    return mixed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
