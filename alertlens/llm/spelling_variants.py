@@ -36,7 +36,9 @@ class Words:
         plain = (self.points >= 97) & (self.points < 123)
         level = np.where(plain, self.points - 97, 26 + self.points % 6)
         owner = np.repeat(np.arange(len(words)), self.sizes)
-        self.counts = np.bincount(owner * _LEVELS + level, minlength=len(words) * _LEVELS).reshape(-1, _LEVELS)
+        counts = np.bincount(owner * _LEVELS + level, minlength=len(words) * _LEVELS).reshape(-1, _LEVELS)
+        # Counts beyond 100 look alike, which can only add candidates.
+        self.counts = np.minimum(counts, 100).astype(np.int8)
 
 
 def _reached(members: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -48,7 +50,7 @@ def _reached(members: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndar
     members, queries = members[:, levels], queries[:, levels]
     order = np.lexsort(members.T[::-1])
     members = members[order]
-    none = np.zeros(len(queries), np.int64)
+    none = np.zeros(len(queries), np.int16)
     nodes = [(0, 0, len(members), np.arange(len(queries)), none, none)]
     while nodes:
         level, first, last, asking, surplus, deficit = nodes.pop()
@@ -57,8 +59,8 @@ def _reached(members: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.ndar
             step = max(1, _LEAF // (last - first))
             for some in (slice(start, start + step) for start in range(0, len(asking), step)):
                 more = members[first:last, None, level:] - queries[asking[some]][None, :, level:]
-                near = ((np.maximum(more, 0).sum(axis=2) + surplus[some] <= 1)
-                        & (np.maximum(-more, 0).sum(axis=2) + deficit[some] <= 1))
+                near = ((np.maximum(more, 0).sum(axis=2, dtype=np.int16) + surplus[some] <= 1)
+                        & (np.maximum(-more, 0).sum(axis=2, dtype=np.int16) + deficit[some] <= 1))
                 member, query = np.nonzero(near)
                 yield order[first + member], asking[some][query]
             continue
@@ -116,7 +118,7 @@ def count_words(docs: DataFrame, between: str = r"[^A-Za-z\u00C0-\u00FF]+", min_
             .where(F.col("n") >= min_count))
 
 
-def near_words(words: DataFrame, subtree_words: int = 50_000) -> DataFrame:
+def near_words(words: DataFrame, subtree_words: int = 200_000) -> DataFrame:
     """``word, n, near, near_n``: every pair of words (``word``, ``n``) one character apart, in both directions.
 
     The more words there are, the more upper levels part them, so that a task holds about

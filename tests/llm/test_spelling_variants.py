@@ -55,7 +55,7 @@ def test_forms_and_roots_equal_a_full_comparison(spark):
 
 def test_more_levels_give_the_same_pairs(spark):
     words = spark.createDataFrame(made_up(300), "word string, n bigint")
-    few, many = (sorted(near_words(words, size).collect()) for size in (50_000, 10))
+    few, many = (sorted(near_words(words, size).collect()) for size in (200_000, 10))
     assert few == many
 
 
