@@ -18,7 +18,7 @@ from alertlens.functions.text import clean_cell
 from alertlens.operators import cells, headers, places, search, snapshots, summaries
 from alertlens.operators import types as column_types
 from alertlens.plans import alerts as alert_plans
-from alertlens.plans import history, layers, monitoring, quality, version_table
+from alertlens.plans import alias_preview, history, layers, monitoring, quality, version_table
 from alertlens.plans import reports as report_plans
 from alertlens.session import run_folder
 from alertlens.sources import sinks
@@ -269,6 +269,19 @@ def suggest_aliases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.suggest_aliases(unmatched, t.gazetteer())
 
 
+def preview_aliases(spark: SparkSession, tables_dir: str, start=None, end=None,
+                    proposed: DataFrame | None = None) -> DataFrame:
+    """Districts whose totals would change with another alias table, from what to what.
+
+    ``proposed`` is a whole alias table; by default the present one with all suggested aliases added.
+    """
+    t = _tables(spark, tables_dir)
+    if proposed is None:
+        proposed = alias_preview.with_suggestions(t.place_aliases(), suggest_aliases(spark, tables_dir))
+    lines = alert_plans.typed_lines(_current_raw(t, alert_plans.RAW_COLUMNS))
+    return alias_preview.preview_aliases(lines, t.place_aliases(), proposed, t.gazetteer(), start, end)
+
+
 def gazetteer_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """District names under several codes and codes under several names."""
     return quality.gazetteer_conflicts(_tables(spark, tables_dir).gazetteer())

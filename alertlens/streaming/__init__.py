@@ -5,13 +5,16 @@ from alertlens.streaming.refresh import (
     compact_store,
     current_registry,
     current_store_alerts,
+    quarantined_uploads,
     run_ingest,
     start_ingest,
     start_workbook_ingest,
     store_district_report,
     store_range_reports,
+    upload_status,
 )
 
-__all__ = ["SnapshotStore", "compact_store", "current_registry", "current_store_alerts", "run_ingest",
+__all__ = ["SnapshotStore", "compact_store", "current_registry", "current_store_alerts", "quarantined_uploads",
+           "run_ingest",
            "start_ingest", "start_workbook_ingest", "store_district_report",
-           "store_range_reports"]
+           "store_range_reports", "upload_status"]
