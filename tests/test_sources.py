@@ -189,3 +189,40 @@ def test_a_projected_layer_is_refused(spark):
                      "cast(null as array<array<struct<x:double,y:double>>>) rings")
     with pytest.raises(Exception, match="longitude and latitude: layer /maps/adm1"):
         boundary_features(scan, {"name": ("NAME", "string")}).collect()
+
+
+def sheet_member(tmp_path, rows):
+    """An archive whose only member is a sheet with ``rows``, made up for these tests."""
+    with zipfile.ZipFile(tmp_path / "sheet.zip", "w") as zf:
+        zf.writestr("s.xml", f'<?xml version="1.0" encoding="UTF-8"?><worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>')
+    return zipfile.ZipFile(tmp_path / "sheet.zip")
+
+
+def test_common_sheets_are_read_without_the_slow_parser(tmp_path, monkeypatch):
+    rows = ('<row r="1"/><row r="3" spans="1:4"><c r="B3" s="1" t="s"><v>1</v></c><c r="D3"/></row>'
+            '<row r="4"><c r="A4" t="inlineStr"><is><t>a &amp;lt; _x0041_</t></is></c></row>')
+    zf = sheet_member(tmp_path, rows)
+    want = [(1, []), (3, [None, "S1", None, None]), (4, ["a &lt; A"])]
+    assert list(workbooks.iter_sheet_rows(zf, "s.xml", ["S0", "S1"])) == want
+    monkeypatch.setattr(workbooks, "iter_sheet_rows", lambda *a: [])
+    assert list(workbooks.sheet_rows(zf, "s.xml", ["S0", "S1"])) == want
+
+
+def test_other_sheets_are_read_alike(tmp_path):
+    plain = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c></row>' for i in range(1, 4000))
+    for odd in ('<row r="4000"><c r="A4000"><f>1+1</f><v>2</v></c></row>', "<!-- <row r='1'></row> --><row r='4000'/>",
+                '<row r="4000"><c r="A4000" t="inlineStr"><is><r><t>x</t></r><r><t>&#65;</t></r></is></c></row>'):
+        zf = sheet_member(tmp_path, plain + odd)
+        got = list(workbooks.sheet_rows(zf, "s.xml", []))
+        assert got == list(workbooks.iter_sheet_rows(zf, "s.xml", [])) and len(got) == 4000
+
+
+def test_rows_of_all_kinds_in_one_pass(spark, tmp_path):
+    make_workbook(tmp_path / "one.xlsx")
+    (tmp_path / "bad.xlsx").write_bytes(b"no workbook")
+    scan = workbooks.scan_workbooks(spark, str(tmp_path))
+    got = workbooks.workbook_rows(scan, ["a", "b"])
+    for kind, rows in (("file", workbooks.workbook_files(scan)), ("header", workbooks.workbook_headers(scan)),
+                       ("line", workbooks.workbook_lines(scan, ["a", "b"]))):
+        want = sorted(map(repr, rows.collect()))
+        assert sorted(map(repr, got.where(got.kind == kind).select(*rows.columns).collect())) == want and want
