@@ -10,11 +10,11 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from itertools import islice
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from alertlens.sources.workbooks import ARROW_SCHEMA, SCAN_SCHEMA
+from alertlens.sources.workbooks import SCAN_SCHEMA, scan_batches
 
 SEPARATORS = (";", ",", "\t", "|")
 # The csv module refuses longer fields unless told otherwise.
@@ -50,36 +50,25 @@ def decode_csv(text: str, header_row: int) -> Iterator[tuple[int, list[str | Non
             yield number, [cell or None for cell in row]
 
 
-def csv_decoder(header_row: int = 7, batch_rows: int = 4096):
+def csv_decoder(header_row: int = 7, batch_rows: int = 4096, lines: bool = True):
     """``mapInArrow`` function from ``binaryFile`` batches to scan rows."""
 
-    def rows(rec: dict) -> Iterator[dict]:
-        yield {"path": rec["path"], "kind": "file", "modified_at": rec["modificationTime"], "size_bytes": rec["length"]}
-        for number, cells in decode_csv(decode_text(rec["content"]), header_row):
-            yield {"path": rec["path"], "kind": "header" if number == header_row else "line", "sheet_row": number,
-                   "cells": cells}
-
     def decode(batches):
         csv.field_size_limit(MAX_FIELD)
-        buffer: list[dict] = []
         for batch in batches:
             for rec in batch.to_pylist():
-                for row in rows(rec):
-                    buffer.append(row)
-                    if len(buffer) >= batch_rows:
-                        yield pa.RecordBatch.from_pylist(buffer, schema=ARROW_SCHEMA)
-                        buffer = []
-        if buffer:
-            yield pa.RecordBatch.from_pylist(buffer, schema=ARROW_SCHEMA)
+                file = {"path": rec["path"], "modified_at": rec["modificationTime"], "size_bytes": rec["length"]}
+                rows = decode_csv(decode_text(rec["content"]), header_row)
+                yield from scan_batches(file, rows if lines else islice(rows, 1), header_row, batch_rows)
 
     return decode
 
 
-def scan_csv(spark: SparkSession, path: str, header_row: int = 7) -> DataFrame:
-    """Scan every ``.csv`` under ``path`` (recursively) into file, header and line rows.
+def scan_csv(spark: SparkSession, path: str, header_row: int = 7, lines: bool = True) -> DataFrame:
+    """Scan every ``.csv`` under ``path`` (recursively) into file, header and line rows, or without ``lines`` the first two.
 
     ``sheet_row`` is the row's number in the file, from 1.  A file is read by one task.
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]")
              .option("recursiveFileLookup", "true").load(path))
-    return files.mapInArrow(csv_decoder(header_row), SCAN_SCHEMA)
+    return files.mapInArrow(csv_decoder(header_row, lines=lines), SCAN_SCHEMA)
