@@ -6,6 +6,9 @@ id and are reduced per file before anything is compared over time.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,17 +36,18 @@ def alert_history(rows: DataFrame, files: DataFrame, aliases: DataFrame) -> Data
     known = rows.join(ordered_files(files), "file_id")
     keep = ("feed", "turn", "modified_at", "next_at")
     typed = canonicalize_places(typed_lines(known, keep).where(F.col("alert_ref").isNotNull()), aliases, "place")
-    state = F.struct("event_date", "place", "households")
-    held = typed.groupBy("feed", "alert_ref", "file_id", "turn", "modified_at", "next_at").agg(
-        F.min_by(state, "sheet_row").alias("state"))
-    over_time = Window.partitionBy("feed", "alert_ref").orderBy("turn")
-    follows = (F.lag("turn").over(over_time) == F.col("turn") - 1) & F.lag("state").over(over_time).eqNullSafe(F.col("state"))
-    runs = held.withColumn("starts", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("starts").over(over_time))
-    return runs.groupBy("feed", "alert_ref", "run").agg(
-        F.min(F.struct("turn", "file_id", "modified_at", "state")).alias("first"),
-        F.max(F.struct("turn", "next_at")).alias("last"),
-    ).select("feed", "alert_ref", F.col("first.file_id").alias("from_file_id"),
-             F.col("first.modified_at").alias("valid_from"), F.col("last.next_at").alias("valid_to"), "first.state.*")
+    # All windows share one order, so lines are dealt by alert and sorted once.
+    in_turn = Window.partitionBy("feed", "alert_ref").orderBy("turn", "sheet_row")
+    before = F.lag("turn").over(in_turn)
+    held = typed.withColumn("before", before).where(F.col("before").isNull() | (F.col("before") != F.col("turn")))
+    unchanged = [F.lag(c).over(in_turn).eqNullSafe(F.col(c)) for c in ("event_date", "place", "households")]
+    follows = reduce(and_, unchanged, before.eqNullSafe(F.col("turn") - 1))
+    runs = held.withColumn("starts", ~follows).withColumn("ends", F.lead("starts", 1, True).over(in_turn))
+    ends = runs.where("starts OR ends").withColumn(
+        "valid_to", F.when(F.col("ends"), F.col("next_at")).otherwise(F.lead("next_at").over(in_turn)))
+    return ends.where("starts").select(
+        "feed", "alert_ref", F.col("file_id").alias("from_file_id"), F.col("modified_at").alias("valid_from"), "valid_to",
+        "event_date", "place", "households")
 
 
 def standing_files(files: DataFrame) -> DataFrame:

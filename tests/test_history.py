@@ -79,3 +79,11 @@ def test_equal_pressure_shares_a_position(spark):
     got = sorted(tuple(r) for r in displacement_pressure(alerts, boundaries).collect())
     assert got == [("A", 30.0, 1, 1000, 30.0, 1), ("B", 10.0, 0, 1000, 10.0, 2), ("C", 20.0, 0, 2000, 10.0, 2),
                    ("D", 0.0, 1, 10, 0.0, 4), ("E", 5.0, 0, 0, None, None), ("F", 7.0, 0, None, None, None)]
+
+
+def test_lines_are_not_sorted_before_they_are_dealt_by_alert(spark):
+    # A sort there takes memory in proportion to the part of the table that a task reads.
+    files = uploads(spark, [(1, "A", at(1))])
+    history = alert_history(sheet_lines(spark, [(1, 8, "x", "2019-01-01", "MARE", "5")]), files, aliases(spark))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in plan.splitlines() if "SortAggregate" in step and "alert_ref" in step]
