@@ -64,7 +64,7 @@ def test_header_identifier_steps(spark, values):
     table = str.maketrans("éèêëàâäîïôöùûüçÉÈÊËÀÂÄÎÏÔÖÙÛÜÇ", "eeeeaaaiioouuucEEEEAAAIIOOUUUC")
 
     def reference(s):
-        s = s.translate(table).replace("œ", "oe").replace("Œ", "OE")
+        s = s.strip(" \t\n\r\f\v").translate(table).replace("œ", "oe").replace("Œ", "OE")
         s = "".join(ch for ch in s if ord(ch) < 128)
         s = re.sub(r"[() ]", "_", s).replace("__", "_")
         s = re.sub(r"[0-9=:/.,?']", "", s)
