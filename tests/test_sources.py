@@ -208,6 +208,29 @@ def test_common_sheets_are_read_without_the_slow_parser(tmp_path, monkeypatch):
     assert list(workbooks.sheet_rows(zf, "s.xml", ["S0", "S1"])) == want
 
 
+def test_whole_parts_of_common_sheets_are_cut_up_at_once(tmp_path, monkeypatch):
+    rows = ('<row r="7" spans="1:28"><c r="A7"/><c r="B7" s="2" t="s"><v>1</v></c></row>'
+            '<row r="12"><c r="B12" t="inlineStr"><is><t xml:space="preserve"> é &amp;lt; _x0041_</t></is></c>'
+            '<c r="AB12" s="1"><v>1.5</v></c></row><row r="13"></row>')
+    zf = sheet_member(tmp_path, rows)
+    want = list(workbooks.iter_sheet_rows(zf, "s.xml", ["S0", "S&amp;1"]))
+    monkeypatch.setattr(workbooks, "iter_sheet_rows", lambda *a: [])
+    monkeypatch.setattr(workbooks, "_plain_rows", lambda *a: None)
+    assert list(workbooks.sheet_rows(zf, "s.xml", ["S0", "S&amp;1"])) == want and len(want) == 3
+
+
+def test_damaged_rows_are_never_cut_up_as_common_ones():
+    import pyarrow as pa
+
+    # Made-up damage of one made-up row.
+    row = b'<row r="12"><c r="A12" t="inlineStr"><is><t>ab</t></is></c><c r="C12"><v>1</v></c></row>'
+    assert workbooks._common_rows(row, pa.array([], pa.string()), False)[1].to_pylist() == [["ab", None, "1"]]
+    for old, new in ((b"ab", b"\xff"), (b"ab", b"\x01"), (b"ab", b"]]>"), (b"ab", b"&x;"), (b"</t>", b""), (b"</is>", b"</is>x"),
+                     (b'"C12"', b'"C13"'), (b'"C12"', b'"A12"'), (b'"C12"', b'"c12"'), (b"inlineStr", b"inlineSt"),
+                     (b"<v>1", b"<v>"), (b'"C12">', b'"C12" t="s">'), (b'r="12">', b'r="1x">'), (b"</row>", b"</rox>")):
+        assert workbooks._common_rows(row.replace(old, new), pa.array([], pa.string()), False) is None, new
+
+
 def test_other_sheets_are_read_alike(tmp_path):
     plain = "".join(f'<row r="{i}"><c r="A{i}"><v>{i}</v></c></row>' for i in range(1, 4000))
     for odd in ('<row r="4000"><c r="A4000"><f>1+1</f><v>2</v></c></row>', "<!-- <row r='1'></row> --><row r='4000'/>",
