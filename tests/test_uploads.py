@@ -4,12 +4,30 @@ from __future__ import annotations
 
 import datetime as dt
 
-from alertlens.sources.uploads import alert_lines, files_set_aside
+from pyspark.sql import functions as F
+
+from alertlens.functions.dates import parse_date, parse_dates
+from alertlens.sources.uploads import alert_lines, files_set_aside, header_columns
 from alertlens.sources.workbooks import scan_workbooks
 from test_operators import aliases
 from test_streaming import HEADER, write_alert_workbook
 
 
+def test_headers_are_found_in_one_pass(spark, tmp_path):
+    write_alert_workbook(tmp_path / "A" / "one.xlsx", [["a1"]])
+    plan = header_columns(scan_workbooks(spark, str(tmp_path)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_dates_of_an_array_are_parsed_like_single_ones(spark):
+    # Made-up date cells.
+    texts = ["2019-03-05", "201ç-03/05", "2019:03/05", "2019-03-05 07:07:00", "43529.75", "2019-02-30", "05/03/2019", "0", None]
+    cells = spark.createDataFrame([(texts,)], "cells array<string>")
+    got = cells.select(parse_dates(F.col("cells"))).first()[0]
+    assert got == [r[0] for r in cells.select(F.explode("cells").alias("c")).select(parse_date(F.col("c"))).collect()]
+    assert got[0] == got[4] == dt.date(2019, 3, 5)
+
+
 def test_columns_are_found_by_name_in_both_kinds_of_workbook(spark, tmp_path):
     cells = ["a1", "43529", "201ç-03-05", "x", "MARE", "y", "4"]
     write_alert_workbook(tmp_path / "A" / "one.xlsx", [cells, ["a2"]])
