@@ -59,6 +59,21 @@ def infer_column_types(df: DataFrame, columns: Sequence[str], date_prefix: str =
     return counts.select(F.inline(F.array(*rows)))
 
 
+def infer_cell_types(cells: DataFrame, date_prefix: str = "date") -> DataFrame:
+    """``column_name, spark_type`` as by ``infer_column_types``, from one row per cell: ``column_name, value``.
+
+    For tables with many columns of which each row fills a few: the work grows with the cells, not the columns.
+    """
+    v = F.col("value")
+    whole = v.rlike(DECIMAL_TEXT) & ~v.contains(".") & v.try_cast("bigint").isNotNull()
+    counts = cells.select("column_name", clean_cell(v).alias("value")).groupBy("column_name").agg(
+        F.count_if(~v.isin(*BOOLEAN_VALUES)).alias("b"), F.count_if(v.isNotNull() & ~whole).alias("i"),
+        F.count_if(~v.rlike(DECIMAL_TEXT)).alias("d"))
+    kind = (F.when(F.lower("column_name").startswith(date_prefix.lower()), "date").when(F.col("b") == 0, "boolean")
+            .when(F.col("i") == 0, "bigint").when(F.col("d") == 0, "double").otherwise("string"))
+    return counts.select("column_name", kind.alias("spark_type"))
+
+
 def apply_inferred_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast columns to inferred types with ``try_cast``; dates via the date parser."""
     from alertlens.functions.dates import parse_date

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from alertlens.operators.types import apply_inferred_types, infer_column_types
+from alertlens.operators.types import apply_inferred_types, infer_cell_types
 from alertlens.sources.uploads import header_columns, named_lines
 
 KEYS = ("file_id", "sheet_row")
@@ -17,6 +17,15 @@ def column_files(scan: DataFrame) -> DataFrame:
     return names.groupBy(F.lower("name").alias("column_name")).agg(F.count_distinct("path").alias("files"))
 
 
+def named_cells(scan: DataFrame) -> DataFrame:
+    """``column_name, value`` of every cell under a header, the name in lower case."""
+    names = header_columns(scan).select("path", F.inline("columns")).groupBy("path", F.lower("name").alias("column_name")).agg(
+        F.min("position").alias("position"))
+    cells = scan.where(F.col("kind") == "line").select("path", F.posexplode("cells").alias("pos", "value"))
+    return (cells.withColumn("position", F.col("pos") + 1).join(F.broadcast(names), ["path", "position"])
+            .select("column_name", "value"))
+
+
 def write_merged(scan: DataFrame, files: DataFrame, out: str) -> DataFrame:
     """Write the lines of all workbooks as one table to ``out``; returns ``column_name, spark_type, files``.
 
@@ -31,12 +40,12 @@ def write_merged(scan: DataFrame, files: DataFrame, out: str) -> DataFrame:
     plain = {f"c{i}": name for i, (name, _) in enumerate(known)}
     lines = named_lines(scan, {c: [name] for c, name in plain.items()}, required=(), any_case=True)
     lines = lines.join(files.select("path", "file_id"), "path").select(*KEYS, *plain)
-    dated = {c: f"date_{c}" if name.startswith("date") else c for c, name in plain.items()}
-    lines = lines.withColumnsRenamed(dated)
-    types = {r.column_name: r.spark_type for r in infer_column_types(lines, list(dated.values())).collect()}
+    found = {r.column_name: r.spark_type for r in infer_cell_types(named_cells(scan)).collect()}
+    # A column without any cell has the type of one without values.
+    types = {c: found.get(name, "date" if name.startswith("date") else "boolean") for c, name in plain.items()}
     stored = [f"{name}_" if name in KEYS else name for name in plain.values()]
     apply_inferred_types(lines, types).toDF(*KEYS, *stored).write.mode("errorifexists").parquet(out)
-    rows = [(name, types[dated[c]], n) for name, c, (_, n) in zip(stored, plain, known)]
+    rows = [(name, types[c], n) for name, c, (_, n) in zip(stored, plain, known)]
     return spark.createDataFrame(rows, "column_name string, spark_type string, files bigint")
 
 

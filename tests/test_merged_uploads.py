@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from alertlens.operators.types import infer_cell_types, infer_column_types
 from alertlens.sources import csv_uploads, merged_uploads, uploads
 from alertlens.sources.workbooks import scan_workbooks
 from test_operators import aliases
@@ -39,6 +40,16 @@ def test_columns_of_all_uploads_in_one_typed_table(spark, tmp_path):
     scan.unpersist()
 
 
+def test_types_from_single_cells_equal_those_from_columns(spark):
+    # Made-up values of some columns.
+    values = {"flag": ["TRUE", " false ", None], "whole": ["1", "-20", "RAS"], "real": ["1", "2.50", ""], "text": ["1", "x", None],
+              "date_x": ["x", None, None], "huge": ["99999999999999999999", "1", None], "none": [None, "NA", " "]}
+    cells = spark.createDataFrame([(c, v) for c, vs in values.items() for v in vs], "column_name string, value string")
+    table = spark.createDataFrame(list(zip(*values.values())), ", ".join(f"{c} string" for c in values))
+    want = {(r.column_name, r.spark_type) for r in infer_column_types(table, list(values)).collect()}
+    assert {tuple(r) for r in infer_cell_types(cells).collect()} == want and len(want) == 7
+
+
 @pytest.mark.parametrize("separator", [";", ",", "\t"])
 @pytest.mark.parametrize("encoding", ["cp1252", "utf-8", "utf-8-sig"])
 def test_separator_and_encoding_are_found(separator, encoding):
